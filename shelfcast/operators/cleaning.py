@@ -44,16 +44,18 @@ def reject_reason() -> Column:
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """One row per ``line_id``; rows sharing a line_id are copies of one export row."""
-    return df.dropDuplicates(["line_id"])
+    """One row per ``line_id``; rows sharing a line_id are copies of one export row.
+
+    Copies are equal in every column, so whole-row ``distinct`` gives one row per line_id;
+    it runs as a hash aggregation with a map-side pass, where a first-value-per-key
+    aggregation over text columns would fall back to sorting.
+    """
+    return df.distinct()
 
 
 def count_copies(df: DataFrame) -> DataFrame:
     """One row per ``line_id`` with its values and ``copies``, the number of rows it had."""
-    others = [c for c in df.columns if c != "line_id"]
-    return (df.groupBy("line_id")
-            .agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
-            .select(*df.columns, "copies"))
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def drop_incomplete(df: DataFrame) -> DataFrame:

@@ -113,20 +113,18 @@ def rolling_frames(history: DataFrame, anchors: DataFrame, key: str = "product",
     ``horizon_days``. Sums are taken in line order, oldest first.
     """
     keys = ["store_code", key]
-    numbered = number_within(history.select(*keys, "line_id", "sale_ts", "memo", "qty"),
+    numbered = number_within(history.select(*keys, "line_id", "sale_ts", "qty"),
                              keys, ["sale_ts", "line_id"], name="_seq")
     base = numbered.select(*keys, F.col("_seq").alias("_t"), F.lit(0).alias("_j"),
-                           "line_id", "sale_ts", "memo", "qty")
+                           "line_id", "sale_ts", "qty")
     sends = numbered.select(*keys, "_seq", "qty", "sale_ts",
                             F.explode(F.array(*[F.lit(j) for j in [-1, *range(1, size)]])).alias("_j"))
     shifted = sends.select(*keys, (F.col("_seq") + F.col("_j")).alias("_t"), "_j",
-                           F.lit(None).cast("bigint").alias("line_id"), "sale_ts",
-                           F.lit(None).cast("string").alias("memo"), "qty")
+                           F.lit(None).cast("bigint").alias("line_id"), "sale_ts", "qty")
     frames = base.unionByName(shifted).groupBy(*keys, "_t").agg(
         F.max((F.col("_j") == 0).cast("int")).alias("_here"),
         F.max(F.when(F.col("_j") == 0, F.col("line_id"))).alias("line_id"),
         F.max(F.when(F.col("_j") == 0, F.col("sale_ts"))).alias("sale_ts"),
-        F.max(F.when(F.col("_j") == 0, F.col("memo"))).alias("memo"),
         F.max(F.when(F.col("_j") == -1, F.col("sale_ts"))).alias("_next_ts"),
         *[F.max(F.when(F.col("_j") == j, F.col("qty"))).alias(f"_q{j}") for j in range(size)])
     frames = frames.where(F.col("_here") == 1)
@@ -136,7 +134,7 @@ def rolling_frames(history: DataFrame, anchors: DataFrame, key: str = "product",
     labelled = frames.join(anchors.select("store_code", "anchor_ts"), "store_code")
     within = F.col("_next_ts") <= F.col("anchor_ts") + F.expr(f"INTERVAL {int(horizon_days)} DAYS")
     return labelled.select(
-        "line_id", *keys, "sale_ts", "memo", F.col("_q0").alias("qty"),
+        "line_id", *keys, "sale_ts", F.col("_q0").alias("qty"),
         total.alias("qty_sum_4"), (total / count).alias("qty_avg_4"),
         F.coalesce(within, F.lit(False)).cast("int").alias("label"))
 
@@ -155,4 +153,4 @@ def sales_features(history: DataFrame, active: DataFrame, anchors: DataFrame,
     profile = bounded_broadcast(product_profile(active, anchors, key))
     out = calendar_features(frames.join(profile, ["store_code", key]))
     return out.select("line_id", "store_code", key, "sale_ts", "product_idx", "week", "month",
-                      "days_since_last_sale", "qty_avg_4", "qty_sum_4", "label", "qty", "memo")
+                      "days_since_last_sale", "qty_avg_4", "qty_sum_4", "label", "qty")

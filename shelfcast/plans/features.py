@@ -105,7 +105,7 @@ def next_sale_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_inputs(spark, data_dir).features().drop("memo")
+    return product_inputs(spark, data_dir).features()
 
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ def build_session(master: str = "local[*]", app_name: str = "shelfcast",
     """A session for command-line runs and tests; on a cluster pass the cluster's master."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -34,6 +35,23 @@ def build_session(master: str = "local[*]", app_name: str = "shelfcast",
     return spark
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session, registering a private one only when unset.
+
+    On a cluster the folder comes from ``spark.checkpoint.dir`` (or ``setCheckpointDir``);
+    a temporary local folder is created only for local runs and tests that set none.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = tempfile.mkdtemp(prefix="shelfcast-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the cluster's shared checkpoint folder.
 
@@ -41,11 +59,5 @@ def work_dir(spark: SparkSession, name: str) -> str:
     ``setCheckpointDir``). Only when neither is set, as in a local run or a test, is a private
     temporary folder created and registered as the checkpoint folder.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="shelfcast-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir()
+    root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
