@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,4 +149,7 @@ def forecast_from_scored(scored: DataFrame, history: DataFrame, calendar: DataFr
     """
     best = best_candidate_line(filter_candidates(scored, threshold, min_avg), key)
     grid = forecast_grid(product_frames(history, best, key), calendar, key)
+    # The grid (stores x Mondays x candidate products) is read once per store model; keep it
+    # rather than recompute the history aggregates behind it for every store.
+    grid = grid.persist(StorageLevel.MEMORY_AND_DISK)
     return forecast_rows(cap_and_round(estimate(grid)), key)
