@@ -90,7 +90,9 @@ def read_forecast(spark: SparkSession, path: str, schema=FORECAST_SCHEMA,
                   multi_line: bool = True) -> DataFrame:
     """A saved forecast CSV with its declared types; a missing path raises ForecastFileMissing."""
     try:
-        df = (spark.read.schema(schema).options(**CSV_READ_OPTIONS)
+        # With no null token set, an unquoted empty field reads as null and a quoted empty
+        # field as the empty string, which is how the writer tells them apart.
+        df = (spark.read.schema(schema).options(**CSV_READ_OPTIONS).option("nullValue", None)
               .option("multiLine", multi_line).csv(path))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
