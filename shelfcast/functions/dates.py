@@ -6,8 +6,8 @@ A typed sale date is accepted in exactly three forms, taken as typed (no trimmin
 * ``yyyy-MM-dd HH:mm:ss``      - on a 24-hour clock;
 * ``M/d/yyyy``                 - one- or two-digit month and day, month first.
 
-Anything else, including impossible calendar dates such as 2024-02-30, gives null. The
-parts are cut out with anchored regular expressions and assembled with
+Anything else, including impossible calendar dates such as 2024-02-30, gives null. Each
+form is checked with an anchored regular expression and its parts are assembled with
 ``try_make_timestamp_ntz``, so no time zone and no lenient formatter is involved.
 """
 
@@ -21,21 +21,25 @@ ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9
 US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
+def _int(c: Column) -> Column:
+    return c.cast("int")
 
 
 def parse_sale_ts(c: Column | str) -> Column:
-    """Typed sale date to ``timestamp_ntz``; null when it is not a valid date in the accepted forms."""
+    """Typed sale date to ``timestamp_ntz``; null when it is not a valid date in the accepted forms.
+
+    The anchored patterns only validate; the parts are then cut at fixed positions (ISO) or at
+    the slashes, which is far cheaper per row than capturing groups.
+    """
     c = F.col(c) if isinstance(c, str) else c
     zero = F.lit(0)
-    iso_date = F.try_make_timestamp_ntz(
-        _part(c, ISO_DATE, 1), _part(c, ISO_DATE, 2), _part(c, ISO_DATE, 3), zero, zero, zero)
-    iso_dt = F.try_make_timestamp_ntz(
-        _part(c, ISO_DATETIME, 1), _part(c, ISO_DATETIME, 2), _part(c, ISO_DATETIME, 3),
-        _part(c, ISO_DATETIME, 4), _part(c, ISO_DATETIME, 5), _part(c, ISO_DATETIME, 6))
-    us_date = F.try_make_timestamp_ntz(
-        _part(c, US_DATE, 3), _part(c, US_DATE, 1), _part(c, US_DATE, 2), zero, zero, zero)
+    year, month, day = _int(F.substring(c, 1, 4)), _int(F.substring(c, 6, 2)), _int(F.substring(c, 9, 2))
+    iso_date = F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
+    iso_dt = F.try_make_timestamp_ntz(year, month, day, _int(F.substring(c, 12, 2)),
+                                      _int(F.substring(c, 15, 2)), _int(F.substring(c, 18, 2)))
+    parts = F.split(c, "/")
+    us_date = F.try_make_timestamp_ntz(_int(parts.getItem(2)), _int(parts.getItem(0)),
+                                       _int(parts.getItem(1)), zero, zero, zero)
     return (F.when(c.rlike(ISO_DATE), iso_date)
             .when(c.rlike(ISO_DATETIME), iso_dt)
             .when(c.rlike(US_DATE), us_date))

@@ -32,7 +32,12 @@ class ForecastInputs:
 
 
 def inputs_from_ledger(clean: DataFrame, key: str = "product") -> ForecastInputs:
-    """Anchors (over every dated line), active products and their history."""
+    """Anchors (over every dated line), active products and their history.
+
+    The cleaned ledger feeds the anchors, the active list, the history and the product
+    profile, so it is kept after its first evaluation instead of re-parsed for each.
+    """
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
     anchors = store_anchors(clean)
     active = X.active_products(clean, anchors, key)
     return ForecastInputs(key, clean, anchors, active, X.active_history(clean, active, key))
