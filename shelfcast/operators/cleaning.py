@@ -98,9 +98,21 @@ def clean_rows(raw: DataFrame) -> DataFrame:
     return out.select(*ordered, *extra)
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
-    """The cleaned ledger: one row per surviving ``line_id`` (unordered)."""
-    return distinct_lines(clean_rows(raw))
+# The columns ranking and forecasting read from the cleaned ledger.
+ANALYSIS_COLUMNS = ["line_id", "store_code", "sale_ts", "product", "memo", "qty"]
+
+
+def clean_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The cleaned ledger: one row per surviving ``line_id`` (unordered).
+
+    With ``columns`` (which must include line_id) only those are kept, before repeats are
+    removed: copies are identical, so the result is the same, while the scan reads and the
+    shuffle carries only what the caller needs.
+    """
+    rows = clean_rows(raw)
+    if columns is not None:
+        rows = rows.select(*columns)
+    return distinct_lines(rows)
 
 
 def classify_lines(raw: DataFrame) -> DataFrame:

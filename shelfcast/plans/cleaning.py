@@ -52,9 +52,14 @@ def extract_product_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.with_product(_lines(spark, data_dir)).select("line_id", "item", "product")
 
 
-def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned ledger of a data folder, unordered (the input of ranking and forecasting)."""
-    return C.clean_lines(L.check_cleanable(L.load_ledger(spark, data_dir)))
+def cleaned(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The cleaned ledger of a data folder, unordered, optionally narrowed to ``columns``."""
+    return C.clean_lines(L.check_cleanable(L.load_ledger(spark, data_dir)), columns)
+
+
+def analysis_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned ledger in the columns ranking and forecasting read."""
+    return cleaned(spark, data_dir, C.ANALYSIS_COLUMNS)
 
 
 def clean_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import features as X
 from shelfcast.operators.models import with_split
 from shelfcast.operators.ranking import store_anchors
-from shelfcast.plans.cleaning import cleaned
+from shelfcast.plans.cleaning import analysis_ledger
 from shelfcast.plans.ranking import ledger_from_table
 from shelfcast.sources.tables import read_table
 
@@ -44,7 +44,7 @@ def inputs_from_ledger(clean: DataFrame, key: str = "product") -> ForecastInputs
 
 
 def product_inputs(spark: SparkSession, data_dir: str) -> ForecastInputs:
-    return inputs_from_ledger(cleaned(spark, data_dir), "product")
+    return inputs_from_ledger(analysis_ledger(spark, data_dir), "product")
 
 
 def sku_inputs(spark: SparkSession, data_dir: str) -> ForecastInputs:
@@ -88,7 +88,7 @@ def historical_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.calendar_features(cleaned(spark, data_dir)).select("line_id", "sale_ts", "week",
+    return X.calendar_features(analysis_ledger(spark, data_dir)).select("line_id", "sale_ts", "week",
                                                                 "month")
 
 

@@ -6,46 +6,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import ranking as R
-from shelfcast.plans.cleaning import cleaned
+from shelfcast.plans.cleaning import analysis_ledger
 from shelfcast.sources.ledger import ledger_from_table as typed_ledger
 from shelfcast.sources.tables import read_table
 
 
 def anchor_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's latest sale (all cleaned lines) and its number of cleaned lines."""
-    return R.anchor_dates(cleaned(spark, data_dir))
+    return R.anchor_dates(analysis_ledger(spark, data_dir))
 
 
 def trailing_six_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = cleaned(spark, data_dir)
+    clean = analysis_ledger(spark, data_dir)
     window = R.trailing_months(clean, R.store_anchors(clean), 6)
     return window.select("line_id", "store_code", "sale_ts", "product", "memo", "qty")
 
 
 def quantity_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.quantity_by_product(cleaned(spark, data_dir))
+    return R.quantity_by_product(analysis_ledger(spark, data_dir))
 
 
 def top_k_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    clean = cleaned(spark, data_dir)
+    clean = analysis_ledger(spark, data_dir)
     window = R.trailing_months(clean, R.store_anchors(clean), 6)
     return R.top_k(R.quantity_by_product(window), k).select("store_code", "rank", "product",
                                                             "total_qty")
 
 
 def product_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.product_names(cleaned(spark, data_dir))
+    return R.product_names(analysis_ledger(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 10, months: int = 6) -> DataFrame:
     """Per store, the ``k`` best sellers of the trailing months, one row per name each carries."""
-    return R.best_sellers(cleaned(spark, data_dir), k, months).select(
+    return R.best_sellers(analysis_ledger(spark, data_dir), k, months).select(
         "store_code", "product", "total_qty", "memo")
 
 
 def chain_top_products(spark: SparkSession, data_dir: str, k: int = 10, months: int = 6) -> DataFrame:
     """The ``k`` best sellers of all stores pooled as one ledger, with every name."""
-    pooled = cleaned(spark, data_dir).withColumn("_chain", F.lit(1))
+    pooled = analysis_ledger(spark, data_dir).withColumn("_chain", F.lit(1))
     top = R.best_sellers(pooled, k, months, group_cols=("_chain",))
     return top.select("product", "total_qty", "memo")
 
@@ -63,8 +63,8 @@ def top_products_by_sku(spark: SparkSession, data_dir: str, k: int = 10, months:
 
 
 def product_memo_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.memo_variants(R.product_names(cleaned(spark, data_dir)))
+    return R.memo_variants(R.product_names(analysis_ledger(spark, data_dir)))
 
 
 def approx_monthly_product_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.approx_monthly_products(cleaned(spark, data_dir))
+    return R.approx_monthly_products(analysis_ledger(spark, data_dir))
