@@ -108,3 +108,17 @@ def approx_monthly_products(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (clean.groupBy("store_code", F.trunc("sale_ts", "month").alias("month_start"))
             .agg(F.approx_count_distinct(coded, rsd).cast("double").alias("products"),
                  F.count(F.lit(1)).alias("lines")))
+
+
+def weekly_sales(clean: DataFrame, key: str = "product") -> DataFrame:
+    """Quantity and lines per store, product and ISO week (weeks start on Monday).
+
+    The forecast gives a typical line quantity per Monday; this is the weekly total it is
+    often compared with. Uncoded lines are left out; partial aggregation keeps hot products
+    from gathering in one task.
+    """
+    coded = clean.where(F.col(key).isNotNull())
+    if key == "product":
+        coded = coded.where(F.col(key) != NO_CODE)
+    return (coded.groupBy("store_code", key, F.to_date(F.date_trunc("week", "sale_ts")).alias("week_start"))
+            .agg(F.coalesce(F.sum("qty"), F.lit(0.0)).alias("total_qty"), F.count(F.lit(1)).alias("lines")))

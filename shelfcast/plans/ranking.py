@@ -68,3 +68,8 @@ def product_memo_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_product_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_monthly_products(analysis_ledger(spark, data_dir))
+
+
+def store_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly quantity and line count per store and product, weeks starting on Monday."""
+    return R.weekly_sales(analysis_ledger(spark, data_dir))

@@ -61,3 +61,8 @@ SELECT store_code, product, CAST(count(*) AS BIGINT) AS memo_count, CAST(sum(lin
        bool_or(memo IS NULL) AS has_null_memo
 FROM names GROUP BY store_code, product HAVING count(*) > 1"""
 
+
+STORE_WEEK_SALES = f"""{CLEAN_WITH}
+SELECT store_code, product, CAST(date_trunc('week', sale_ts) AS DATE) AS week_start,
+       coalesce(sum(qty), 0.0) AS total_qty, CAST(count(*) AS BIGINT) AS lines
+FROM clean WHERE product <> 'N/A' GROUP BY ALL"""

@@ -35,6 +35,7 @@ CASES = {
     "chain_top_products": (ranking.chain_top_products, ranking_sql.CHAIN_TOP_PRODUCTS),
     "top_products_by_sku": (ranking.top_products_by_sku, ranking_sql.TOP_PRODUCTS_BY_SKU),
     "product_memo_variants": (ranking.product_memo_variants, ranking_sql.PRODUCT_MEMO_VARIANTS),
+    "store_week_sales": (ranking.store_week_sales, ranking_sql.STORE_WEEK_SALES),
     "active_products": (features.active_products, features_sql.ACTIVE_PRODUCTS),
     "active_history": (features.active_history, features_sql.ACTIVE_HISTORY),
     "active_row_count": (features.active_row_count, features_sql.ACTIVE_ROW_COUNT),
