@@ -45,15 +45,16 @@ def upsert_versions(current: DataFrame | None, current_log: DataFrame | None,
     """
     batch = batch.select(*VERSION_COLUMNS)
     log = version_log(batch) if current_log is None else current_log.unionByName(version_log(batch)).distinct()
+    touched = batch.select(*TXN_KEY).distinct()
     if current is None:
         merged_rows = batch
         untouched = None
     else:
-        touched = batch.select(*TXN_KEY).distinct()
         old = current.join(touched, TXN_KEY, "left_semi").select(*VERSION_COLUMNS)
         untouched = current.join(touched, TXN_KEY, "left_anti")
         merged_rows = old.unionByName(batch)
-    counts = log.groupBy(*TXN_KEY).agg(F.count(F.lit(1)).alias("versions"))
+    counts = (log.join(touched, TXN_KEY, "left_semi").groupBy(*TXN_KEY)
+              .agg(F.count(F.lit(1)).alias("versions")))
     merged = (_latest(merged_rows, F.lit(0)).drop("versions").join(counts, TXN_KEY))
     table = merged if untouched is None else untouched.select(*merged.columns).unionByName(merged)
     return table, log

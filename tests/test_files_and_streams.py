@@ -103,3 +103,31 @@ def test_stream_restart_gives_batch_result(spark, small_dir, scratch):
     want_totals = ranking.quantity_by_product(spark, small_dir)
     assert {(r.store_code, r.product): (round(r.total_qty, 6), r.lines) for r in totals.collect()} == \
         {(r.store_code, r.product): (round(r.total_qty, 6), r.lines) for r in want_totals.collect()}
+
+
+def test_read_ledger_csv_maps_tokens(spark, scratch):
+    from shelfcast.sources.ledger import read_ledger_csv
+    # A made-up export with missing tokens, a padded blank and a quoted comma.
+    text = ("line_id,store_code,date_text,item,memo,qty,sales_price,amount,extra\n"
+            '1,s1,2024-10-07,Rice:BAS10LB,"Basmati, 10lb",4,12.5,50,x\n'
+            "2,s1,N/A,NA,  ,NaN,#N/A,nan,y\n")
+    path = os.path.join(scratch, "export.csv")
+    with open(path, "w") as fh:
+        fh.write(text)
+    rows = read_ledger_csv(spark, path).orderBy("line_id").collect()
+    assert rows[0].memo == "Basmati, 10lb" and rows[0].qty == 4.0 and rows[0].amount == 50.0
+    assert rows[1].date_text is None and rows[1].item is None and rows[1].memo == "  "
+    assert rows[1].qty is None and rows[1].sales_price is None and rows[1].amount is None
+
+
+def test_clean_ledger_replaces_only_written_stores(spark, small_dir, scratch):
+    clean = cleaning.cleaned(spark, small_dir)
+    out = os.path.join(scratch, "clean")
+    write_clean_ledger(clean, out)
+    stores = sorted(d for d in os.listdir(out) if d.startswith("store="))
+    first = stores[0].split("=", 1)[1]
+    write_clean_ledger(clean.where(F.col("store_code") == first).limit(3), out)
+    assert sorted(d for d in os.listdir(out) if d.startswith("store=")) == stores
+    back = spark.read.option("header", True).csv(out)
+    counts = {r.store: r["count"] for r in back.groupBy("store").count().collect()}
+    assert counts[first] == 3 and sum(counts.values()) > 3
