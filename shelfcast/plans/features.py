@@ -13,6 +13,7 @@ from shelfcast.operators.models import with_split
 from shelfcast.operators.ranking import store_anchors
 from shelfcast.plans.cleaning import analysis_ledger
 from shelfcast.plans.ranking import ledger_from_table
+from shelfcast.session import ensure_checkpoint_dir
 from shelfcast.sources.tables import read_table
 
 
@@ -27,8 +28,13 @@ class ForecastInputs:
     history: DataFrame
 
     def features(self, persist: bool = False) -> DataFrame:
+        """The feature rows; with ``persist`` they are written once to the checkpoint folder,
+        which both model stages and the scoring read, and which cuts the cleaning lineage."""
         out = X.sales_features(self.history, self.active, self.anchors, self.key)
-        return out.persist(StorageLevel.MEMORY_AND_DISK) if persist else out
+        if not persist:
+            return out
+        ensure_checkpoint_dir(out.sparkSession)
+        return out.checkpoint(eager=True)
 
 
 def inputs_from_ledger(clean: DataFrame, key: str = "product") -> ForecastInputs:

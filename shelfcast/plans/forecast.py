@@ -43,8 +43,7 @@ class FittedForecast:
         self.inputs = inputs
         self.features = inputs.features(persist=True)
         self.models = models or M.fit_sell_classifiers(self.features, settings)
-        self.scored = M.score_sell_probability(self.features, self.models).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        self.scored = M.score_sell_probability(self.features, self.models).checkpoint(eager=True)
         if models is None:
             M.fit_quantity_regressors(self.scored, self.models, settings)
 
