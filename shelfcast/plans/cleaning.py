@@ -57,6 +57,12 @@ def cleaned(spark: SparkSession, data_dir: str, columns: list[str] | None = None
     return C.clean_lines(L.check_cleanable(L.load_ledger(spark, data_dir)), columns)
 
 
+def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows before repeats are removed: enough for maxima such as store anchors."""
+    return C.clean_rows(L.check_cleanable(L.load_ledger(spark, data_dir))).select(
+        "store_code", "sale_ts")
+
+
 def analysis_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned ledger in the columns ranking and forecasting read."""
     return cleaned(spark, data_dir, C.ANALYSIS_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import ranking as R
-from shelfcast.plans.cleaning import analysis_ledger
+from shelfcast.plans.cleaning import analysis_ledger, cleaned_rows
 from shelfcast.sources.ledger import ledger_from_table as typed_ledger
 from shelfcast.sources.tables import read_table
 
@@ -18,7 +18,7 @@ def anchor_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_six_months(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = analysis_ledger(spark, data_dir)
-    window = R.trailing_months(clean, R.store_anchors(clean), 6)
+    window = R.trailing_months(clean, R.store_anchors(cleaned_rows(spark, data_dir)), 6)
     return window.select("line_id", "store_code", "sale_ts", "product", "memo", "qty")
 
 
@@ -28,7 +28,7 @@ def quantity_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     clean = analysis_ledger(spark, data_dir)
-    window = R.trailing_months(clean, R.store_anchors(clean), 6)
+    window = R.trailing_months(clean, R.store_anchors(cleaned_rows(spark, data_dir)), 6)
     return R.top_k(R.quantity_by_product(window), k).select("store_code", "rank", "product",
                                                             "total_qty")
 
@@ -39,7 +39,8 @@ def product_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 10, months: int = 6) -> DataFrame:
     """Per store, the ``k`` best sellers of the trailing months, one row per name each carries."""
-    return R.best_sellers(analysis_ledger(spark, data_dir), k, months).select(
+    anchors = R.store_anchors(cleaned_rows(spark, data_dir))
+    return R.best_sellers(analysis_ledger(spark, data_dir), k, months, anchors=anchors).select(
         "store_code", "product", "total_qty", "memo")
 
 
