@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning jobs, over a view named ``ledger_lines``.
+"""Independent SQL statements (DuckDB dialect) for the cleaning jobs, over a view named ``ledger_lines``.
 
 Used by the tests to check the Spark jobs against an independent statement of the rules.
 """

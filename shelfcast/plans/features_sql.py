@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the forecast features, over ``ledger_lines`` (and ``stores``).
+"""Independent SQL statements (DuckDB dialect) for the forecast features, over ``ledger_lines`` (and ``stores``).
 
 The chain is written once for any product key: ``features_with('product')`` reads the cleaned
 ledger, ``features_with('sku')`` the typed SKU table.

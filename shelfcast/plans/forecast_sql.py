@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for request handling, over ``forecast_requests`` and ``stores``."""
+"""Independent SQL statements (DuckDB dialect) for request handling, over ``forecast_requests`` and ``stores``."""
 
 from shelfcast.plans.cleaning_sql import sale_ts_sql
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the best-seller jobs, over ``ledger_lines`` and ``sku_lines``."""
+"""Independent SQL statements (DuckDB dialect) for the best-seller jobs, over ``ledger_lines`` and ``sku_lines``."""
 
 from shelfcast.plans.cleaning_sql import CLEAN_WITH
 

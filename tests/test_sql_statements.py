@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Each job against an independent SQL statement of its result, run by DuckDB over the same tables."""
 
 import math
 import os
@@ -73,7 +73,7 @@ def duck_rows(data_dir, sql):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     job, sql = CASES[name]
     df = job(spark, data_dir)
