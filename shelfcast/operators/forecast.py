@@ -50,12 +50,17 @@ def filter_candidates(scored: DataFrame, threshold: float = SELL_THRESHOLD,
     return scored.where(is_candidate(threshold, min_avg, min_recency_weeks))
 
 
-def rank_candidates(candidates: DataFrame, key: str = "product") -> DataFrame:
-    """Per store, ``position`` 1, 2, ... by sell_prob descending, then sale_ts, then line_id."""
+def rank_candidates(candidates: DataFrame, key: str = "product", limit: int | None = None) -> DataFrame:
+    """Per store, ``position`` 1, 2, ... by sell_prob descending, then sale_ts, then line_id.
+
+    Every candidate line is ranked; ``limit`` optionally keeps only the most probable lines.
+    """
     base = candidates.select("line_id", "store_code", key, "sell_prob", "sale_ts")
     ranked = number_within(base, ["store_code"],
                            [F.desc("sell_prob"), F.asc("sale_ts"), F.asc("line_id")],
                            name="position")
+    if limit is not None:
+        ranked = ranked.where(F.col("position") <= F.lit(limit))
     return ranked.select("line_id", "store_code", key, "sell_prob", "position")
 
 
@@ -141,13 +146,19 @@ def forecast_rows(capped: DataFrame, key: str = "product") -> DataFrame:
 def forecast_from_scored(scored: DataFrame, history: DataFrame, calendar: DataFrame,
                          estimate: Callable[[DataFrame], DataFrame], key: str = "product",
                          threshold: float = SELL_THRESHOLD,
-                         min_avg: float = MIN_ROLLING_MEAN) -> DataFrame:
+                         min_avg: float = MIN_ROLLING_MEAN,
+                         max_candidate_lines: int | None = None) -> DataFrame:
     """The forecast rows from scored features and a quantity estimator.
 
     ``estimate`` maps grid rows to the same rows with ``raw_qty``: a fitted regressor in the
-    real forecast.
+    real forecast. ``max_candidate_lines`` optionally keeps only each store's most probable
+    candidate lines (all of them by default).
     """
-    best = best_candidate_line(filter_candidates(scored, threshold, min_avg), key)
+    cands = filter_candidates(scored, threshold, min_avg)
+    if max_candidate_lines is not None:
+        top = rank_candidates(cands, key, max_candidate_lines).select("line_id")
+        cands = cands.join(top, "line_id", "left_semi")
+    best = best_candidate_line(cands, key)
     grid = forecast_grid(product_frames(history, best, key), calendar, key)
     # The grid (stores x Mondays x candidate products) is read once per store model; keep it
     # rather than recompute the history aggregates behind it for every store.

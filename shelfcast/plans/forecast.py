@@ -40,6 +40,7 @@ class FittedForecast:
 
     def __init__(self, inputs: ForecastInputs, settings: M.TreeSettings = M.TreeSettings(),
                  models: dict[str, M.StoreModels] | None = None):
+        """Fits both models per store, or reuses ``models`` (for example loaded from disk)."""
         self.inputs = inputs
         self.features = inputs.features(persist=True)
         self.models = models or M.fit_sell_classifiers(self.features, settings)
@@ -47,6 +48,12 @@ class FittedForecast:
         if models is None:
             M.fit_quantity_regressors(self.scored, self.models, settings)
 
+    @classmethod
+    def from_saved(cls, inputs: ForecastInputs, model_dir: str) -> "FittedForecast":
+        """Scores with models saved by :func:`train_store_models` instead of refitting."""
+        stores = [r[0] for r in inputs.anchors.select("store_code").collect()]
+        return cls(inputs, models=M.load_models(model_dir, stores))
+
     def forecast(self, calendar: DataFrame) -> DataFrame:
         return FC.forecast_from_scored(self.scored, self.inputs.history, calendar,
                                        M.quantity_estimator(self.models), self.inputs.key)
@@ -75,13 +82,15 @@ def predict_quantity(spark: SparkSession, data_dir: str, start_date: str | None
 
 def forecast_sales(spark: SparkSession, data_dir: str, start_date: str | None = None,
                    end_date: str | None = None, csv_path: str | None = None,
-                   json_path: str | None = None) -> DataFrame:
+                   json_path: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Per store, a quantity for each Monday of the range and each product likely to sell.
 
     Without a range, each store is forecast for the four weeks after its last sale. With
     ``csv_path`` the rows are also written as CSV and JSON records.
     """
-    fitted = FittedForecast(product_inputs(spark, data_dir))
+    inputs = product_inputs(spark, data_dir)
+    fitted = (FittedForecast.from_saved(inputs, model_dir) if model_dir is not None
+              else FittedForecast(inputs))
     out = fitted.forecast(calendar_for(spark, fitted.inputs, start_date, end_date))
     if csv_path is not None:
         write_forecast(out, csv_path, json_path)
@@ -120,17 +129,20 @@ def select_store(spark: SparkSession, data_dir: str) -> DataFrame:
                           read_table(spark, data_dir, "stores"))
 
 
-def forecast_store(spark: SparkSession, data_dir: str,
+def forecast_store(spark: SparkSession, data_dir: str, model_dir: str | None = None,
                    fitted: FittedForecast | None = None) -> DataFrame:
     """Every forecast request served from its store's models, on the request's Mondays.
 
-    Each store's models are fitted once (or passed in already fitted) and every Monday any
-    request asks of it is forecast once; requests then share those rows.
+    Each store's models are fitted once (or loaded from ``model_dir``, or passed in already
+    fitted) and every Monday any request asks of it is forecast once; requests share the rows.
     """
     requests = read_table(spark, data_dir, "forecast_requests")
     stores = read_table(spark, data_dir, "stores")
     wanted = S.request_mondays(requests, stores).persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = fitted or FittedForecast(product_inputs(spark, data_dir))
+    if fitted is None:
+        inputs = product_inputs(spark, data_dir)
+        fitted = (FittedForecast.from_saved(inputs, model_dir) if model_dir is not None
+                  else FittedForecast(inputs))
     forecast = fitted.forecast(S.store_calendar(wanted))
     return S.serve_requests(wanted, forecast)
 
