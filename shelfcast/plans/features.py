@@ -13,7 +13,7 @@ from shelfcast.operators.models import with_split
 from shelfcast.operators.ranking import store_anchors
 from shelfcast.plans.cleaning import analysis_ledger
 from shelfcast.plans.ranking import ledger_from_table
-from shelfcast.session import ensure_checkpoint_dir
+from shelfcast.session import stage_by_store
 from shelfcast.sources.tables import read_table
 
 
@@ -28,13 +28,10 @@ class ForecastInputs:
     history: DataFrame
 
     def features(self, persist: bool = False) -> DataFrame:
-        """The feature rows; with ``persist`` they are written once to the checkpoint folder,
-        which both model stages and the scoring read, and which cuts the cleaning lineage."""
+        """The feature rows; with ``persist`` they are written once, partitioned by store, to the
+        shared checkpoint folder, which both model stages and the scoring read per store."""
         out = X.sales_features(self.history, self.active, self.anchors, self.key)
-        if not persist:
-            return out
-        ensure_checkpoint_dir(out.sparkSession)
-        return out.checkpoint(eager=True)
+        return stage_by_store(out, "features") if persist else out
 
 
 def inputs_from_ledger(clean: DataFrame, key: str = "product") -> ForecastInputs:

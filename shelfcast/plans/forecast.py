@@ -12,6 +12,7 @@ from shelfcast.operators import models as M
 from shelfcast.operators import serving as S
 from shelfcast.operators.sizing import bounded_broadcast
 from shelfcast.plans.features import ForecastInputs, product_inputs, sku_inputs
+from shelfcast.session import stage_by_store
 from shelfcast.sources.files import write_forecast
 from shelfcast.sources.tables import read_table
 
@@ -44,7 +45,7 @@ class FittedForecast:
         self.inputs = inputs
         self.features = inputs.features(persist=True)
         self.models = models or M.fit_sell_classifiers(self.features, settings)
-        self.scored = M.score_sell_probability(self.features, self.models).checkpoint(eager=True)
+        self.scored = stage_by_store(M.score_sell_probability(self.features, self.models), "scores")
         if models is None:
             M.fit_quantity_regressors(self.scored, self.models, settings)
 

@@ -63,3 +63,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     root = ensure_checkpoint_dir(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stage_by_store(df, name: str, by: str = "store_code"):
+    """Writes ``df`` as Parquet partitioned by ``by`` under the shared checkpoint folder, and reads it back.
+
+    This cuts the lineage like a checkpoint, and per-store reads of the result (one per
+    store model) prune to their own partition instead of scanning every store's rows.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.partitionBy(by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
