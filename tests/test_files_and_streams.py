@@ -57,9 +57,14 @@ def test_clean_ledger_written_per_store_in_order(spark, small_dir, scratch):
     assert keys == sorted(keys) and len(keys) > 0
 
 
+def _norm(v):
+    if isinstance(v, float):
+        return "NaN" if v != v else round(v, 9)
+    return v
+
+
 def _rows(df):
-    return sorted((tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in df.collect()),
-                  key=str)
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=str)
 
 
 def test_upsert_is_idempotent_and_order_free(spark, small_dir):
@@ -131,3 +136,23 @@ def test_clean_ledger_replaces_only_written_stores(spark, small_dir, scratch):
     back = spark.read.option("header", True).csv(out)
     counts = {r.store: r["count"] for r in back.groupBy("store").count().collect()}
     assert counts[first] == 3 and sum(counts.values()) > 3
+
+
+def test_state_streams_restart_to_batch_results(spark, small_dir, scratch):
+    from shelfcast.plans import features
+
+    parts = _landing(spark, small_dir, scratch, batches=3)
+    landing = os.path.join(scratch, "landing")
+    jobs = {
+        "active": (S.active_products_stream, features.active_products(spark, small_dir)),
+        "top": (S.top_products_stream, ranking.top_products(spark, small_dir)),
+        "versions": (S.ledger_versions_stream, cleaning.merge_ledger_corrections(spark, small_dir)),
+    }
+    parts[0].coalesce(1).write.mode("append").parquet(landing)
+    for name, (job, _) in jobs.items():
+        job(spark, landing, os.path.join(scratch, name), os.path.join(scratch, name + "-ckpt"))
+    for p in parts[1:] + parts[1:2]:
+        p.coalesce(1).write.mode("append").parquet(landing)
+    for name, (job, want) in jobs.items():
+        got = job(spark, landing, os.path.join(scratch, name), os.path.join(scratch, name + "-ckpt"))
+        assert _rows(got.select(*want.columns)) == _rows(want), name
