@@ -156,3 +156,15 @@ def test_state_streams_restart_to_batch_results(spark, small_dir, scratch):
     for name, (job, want) in jobs.items():
         got = job(spark, landing, os.path.join(scratch, name), os.path.join(scratch, name + "-ckpt"))
         assert _rows(got.select(*want.columns)) == _rows(want), name
+
+
+def test_corrections_table_upserts(spark, small_dir, scratch):
+    table_dir = os.path.join(scratch, "corrections")
+    ledger = load_ledger(spark, small_dir)
+    late, early = ledger.randomSplit([0.4, 0.6], seed=3)
+    cleaning.upsert_ledger_corrections(spark, early, table_dir)
+    cleaning.upsert_ledger_corrections(spark, late, table_dir)
+    got = cleaning.upsert_ledger_corrections(spark, early, table_dir)
+    want = latest_versions(ledger)
+    assert _rows(got.select(*want.columns)) == _rows(want)
+    assert _rows(cleaning.read_corrected_ledger(spark, table_dir).select(*want.columns)) == _rows(want)
