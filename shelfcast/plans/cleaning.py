@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import known_code as known_code_expr
 from shelfcast.functions.dates import parse_sale_ts

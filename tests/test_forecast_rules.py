@@ -1,4 +1,3 @@
-import datetime as dt
 
 from pyspark.sql import functions as F
 
@@ -72,7 +71,6 @@ def test_empty_inputs_give_empty_typed_output(spark):
     none = scored.withColumn("sell_prob", F.lit(0.1))
     cal = FC.monday_calendar(spark, "2024-10-28", "2024-11-04")
     assert FC.forecast_from_scored(none, history, cal, lambda g: g.withColumn("raw_qty", F.lit(1.0))).count() == 0
-    assert dt is not None
 
 
 def test_candidate_line_limit(spark):

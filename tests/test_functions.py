@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfcast.functions import known_code, null_missing_tokens, parse_sale_ts, product_code
 
@@ -87,4 +86,3 @@ def test_whole_days(spark):
                                 (dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 29))],
                                "a timestamp_ntz, b timestamp_ntz")
     assert [r[0] for r in df.select(whole_days_between("a", "b")).collect()] == [1, 28]
-    assert F is not None
