@@ -177,3 +177,38 @@ def evaluate_quantity_regressor(spark: SparkSession, data_dir: str) -> DataFrame
         [(s, float(m.train_mean_qty)) for s, m in fitted.models.items() if m.regressor is not None],
         "store_code string, train_mean_qty double")
     return E.regressor_report(predicted, bounded_broadcast(means))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, weeks: int = FORECAST_WEEKS) -> DataFrame:
+    """Accuracy of the forecast on each store's last ``weeks`` weeks, held out from the fit.
+
+    Each store's ledger is cut ``weeks`` x 7 days before its last sale; the forecast is fitted
+    on the lines up to the cut and made for the Mondays after it. A forecast row is compared
+    with the product's actual mean line quantity in the seven days from that Monday (the
+    quantity the forecast estimates); rows whose product did not sell that week count as
+    misses. Per store: forecast rows, rows with sales, mean absolute and root mean squared
+    error over rows with sales, and the mean signed error (bias).
+    """
+    from shelfcast.operators.features import keyed_lines
+    from shelfcast.operators.ranking import store_anchors, with_anchor
+    from shelfcast.plans.cleaning import analysis_ledger
+    from shelfcast.plans.features import inputs_from_ledger
+
+    clean = analysis_ledger(spark, data_dir)
+    anchors = store_anchors(clean)
+    cut = F.col("anchor_ts") - F.expr(f"INTERVAL {7 * int(weeks)} DAYS")
+    dated = with_anchor(clean, anchors)
+    before = dated.where(F.col("sale_ts") <= cut).drop("anchor_ts")
+    after = keyed_lines(dated.where(F.col("sale_ts") > cut).drop("anchor_ts"))
+    fitted = FittedForecast(inputs_from_ledger(before))
+    forecast = fitted.forecast(next_weeks_calendar(fitted.inputs.anchors, weeks))
+    actual = (after.withColumn("forecast_date", F.to_date(F.date_trunc("week", "sale_ts")))
+              .groupBy("store_code", "product", "forecast_date").agg(F.avg("qty").alias("actual_qty")))
+    compared = forecast.join(actual, ["store_code", "product", "forecast_date"], "left")
+    err = F.col("predicted_qty") - F.col("actual_qty")
+    return compared.groupBy("store_code").agg(
+        F.count(F.lit(1)).alias("forecast_rows"),
+        F.count("actual_qty").alias("rows_with_sales"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(err).alias("bias"))
