@@ -158,3 +158,19 @@ def upsert_ledger_corrections(spark: SparkSession, batch: DataFrame, table_dir:
     new_log.write.parquet(f"{nxt}/log")
     table.write.parquet(f"{nxt}/table")
     return spark.read.parquet(f"{nxt}/table")
+
+
+def clean_ledger_files(spark: SparkSession, path: str, out_dir: str | None = None,
+                       quarantine_dir: str | None = None, multi_line: bool = False) -> DataFrame:
+    """Cleans headed CSV exports read from ``path`` (a file, folder or glob), like :func:`clean_ledger`.
+
+    Missing-value tokens read as null; columns the export lacks (line ids, store) are null, so
+    each file should carry at least the dated, coded and priced columns.
+    """
+    raw = L.read_ledger_csv(spark, path, multi_line=multi_line)
+    clean = C.clean_lines(raw)
+    if out_dir is not None:
+        write_clean_ledger(clean, out_dir)
+    if quarantine_dir is not None:
+        write_rejects(C.rejected_lines(raw), quarantine_dir)
+    return clean.orderBy("sale_ts", "line_id")

@@ -168,3 +168,28 @@ def test_corrections_table_upserts(spark, small_dir, scratch):
     want = latest_versions(ledger)
     assert _rows(got.select(*want.columns)) == _rows(want)
     assert _rows(cleaning.read_corrected_ledger(spark, table_dir).select(*want.columns)) == _rows(want)
+
+
+def test_clean_ledger_files(spark, scratch):
+    # A made-up export covering each cleaning rule; the id column is line_id.
+    text = ("line_id,store_code,date_text,item,memo,qty,sales_price,amount\n"
+            "1,s1,2024-10-07,Rice:BAS10LB (bag),Basmati 10lb,4,12.5,50\n"
+            "2,s1,2024-09-30,Tea:TICHA,Chai,2,3,6\n"
+            "3,s1,2024-10-01,Oil:OIL5L,Oil,,9,9\n"
+            "4,s1,2024-10-01,Oil:OIL5L,Oil,1,N/A,9\n"
+            "6,s1,2024-10-02,Oil:OIL5L,Store CREDIT,-1,9,-9\n"
+            "8,s1,2024-02-30,Oil:OIL5L,Oil,1,9,9\n"
+            "9,s1,2024-10-04,Oil:OIL5L,,-2,9,-18\n"
+            "10,s1,2024-10-05,,Delivery,1,5,5\n"
+            '11,s1,2024-10-06,Pans:PAN12,"12"" pan, steel",1,20,20\n')
+    path = os.path.join(scratch, "export.csv")
+    with open(path, "w") as fh:
+        fh.write(text)
+    out = cleaning.clean_ledger_files(spark, path, out_dir=os.path.join(scratch, "clean"),
+                                      quarantine_dir=os.path.join(scratch, "rejects"))
+    assert [(r.line_id, r.product) for r in out.collect()] == [
+        (2, "TICHA"), (9, "OIL5L"), (10, "N/A"), (11, "PAN12"), (1, "BAS10LB")]
+    rejects = spark.read.parquet(os.path.join(scratch, "rejects"))
+    assert {r.line_id: r.reason for r in rejects.collect()} == {3: "incomplete", 4: "incomplete",
+                                                                 6: "credit", 8: "bad_date"}
+    assert out.where("line_id = 11").first().memo == '12" pan, steel'
