@@ -193,3 +193,18 @@ def test_clean_ledger_files(spark, scratch):
     assert {r.line_id: r.reason for r in rejects.collect()} == {3: "incomplete", 4: "incomplete",
                                                                  6: "credit", 8: "bad_date"}
     assert out.where("line_id = 11").first().memo == '12" pan, steel'
+
+
+def test_forecast_job_writes_files_even_when_empty(spark, small_dir, scratch):
+    from shelfcast.plans import forecast
+
+    csv_path = os.path.join(scratch, "none.csv")
+    json_path = os.path.join(scratch, "records")
+    out = forecast.forecast_sales(spark, small_dir, "2025-01-07", "2025-01-12", csv_path, json_path)
+    assert out.count() == 0
+    back = read_forecast(spark, csv_path)
+    assert back.count() == 0 and back.columns == [f.name for f in FORECAST_SCHEMA.fields]
+    header = [ln for name in os.listdir(csv_path) if name.startswith("part-")
+              for ln in open(os.path.join(csv_path, name)).read().splitlines()[:1]]
+    assert header and header[0] == "store_code,forecast_date,product,product_name,predicted_qty"
+    assert os.path.isdir(json_path) and os.path.isdir(os.path.join(json_path, "_schema"))
