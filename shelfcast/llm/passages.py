@@ -1,6 +1,6 @@
 """Passages of a document that an earlier document already holds, found even if words were changed.
 
-Seeds are hashes of five words, the smallest of every twelve neighbouring ones, so any 16 words two texts
+Seeds are hashes of five words, the smallest of every sixteen neighbouring ones, so any 20 words two texts
 share give them a common seed. Each seed points to the document that holds it first. A document's seeds
 that point to one source are chained in order of both texts; a Fenwick tree finds the best predecessor of
 each in logarithmic time, with a cost for the words skipped. Chains are then aligned on the words of both
@@ -27,7 +27,7 @@ from shelfcast.session import ensure_checkpoint_dir
 from shelfcast.sources.tables import read_table
 
 SEED_WORDS = 5
-SEED_WINDOW = 12
+SEED_WINDOW = 16
 LEAST_WORDS = 50
 LEAST_IDENTITY = 0.7
 GAP_COST = 0.1
@@ -47,9 +47,11 @@ def pick_seeds(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 
 def chain(matches: np.ndarray) -> list[list[int]]:
-    """Chains of matches as [first, last, source first, source last], best first, no match used twice.
+    """Chains of matches as [first, last, source first, source last, more]; no match is used twice.
 
-    ``matches`` hold a place in the text in the upper and one in the source in the lower 32 bits.
+    ``matches`` hold a place in the text in the upper and one in the source in the lower 32 bits. Text that
+    goes round in a short loop matches the source's first round again and again: it is one chain, its
+    first round, and ``more`` says how many words the loop goes on for.
     """
     matches = np.unique(matches)
     here, there = (matches >> 32).tolist(), (matches & 0xFFFFFFFF).tolist()
@@ -72,19 +74,36 @@ def chain(matches: np.ndarray) -> list[list[int]]:
         total.append(SEED_WORDS + max(gain, 0.0))
         before.append(best[1] if gain > 0 else -1)
         waiting.append((rank[b], total[i] + GAP_COST * (a + b), i))
-    used, found, copies = set(), [], Counter(there)
+    used, found, rounds, copies = set(), [], [], Counter(there)
     for last in sorted(range(len(here)), key=lambda i: -total[i]):
         first = at = last
         length = 0
         while at >= 0 and at not in used:
             used.add(at)
             first, at, length = at, before[at], length + 1
-        # Text that goes round in a short loop has one seed a round, all pointing to the source's first round.
-        if (length > 1 or copies[there[last]] > 1) and here[last] - here[first] + SEED_WORDS + 2 * REACH >= LEAST_WORDS:
-            found.append([here[first], here[last], there[first], there[last]])
+        span = [here[first], here[last], there[first], there[last], 0]
+        if copies[there[last]] > 1 and here[last] - here[first] < LEAST_WORDS:
+            rounds.append(span)
+        elif length > 1 and here[last] - here[first] + SEED_WORDS + 2 * REACH >= LEAST_WORDS:
+            found.append(span)
+    end = None
+    for span in sorted(rounds):
+        if end is not None and span[0] <= end + LEAST_WORDS:
+            found[-1][4] += max(span[1] - end, 0)
+            end = max(end, span[1])
+        else:
+            found.append(span)
+            end = span[1]
     return found
 
 
+@F.pandas_udf(T.BinaryType())
+def four_bytes_a_word(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The lower half of each word's hash, four bytes a word, so a part of a long text is cheap to take."""
+    for batch in batches:
+        yield batch.map(lambda w: w.astype(np.int32).tobytes())
+
+
 @F.pandas_udf(T.ArrayType(T.ArrayType(T.IntegerType())))
 def chains(matches: pd.Series) -> pd.Series:
     return matches.map(chain)
@@ -128,8 +147,9 @@ def aligned(a: pd.Series, b: pd.Series, first: pd.Series, last: pd.Series, sourc
     def core(start: int, end: int) -> tuple[int, int]:
         before = min(start, REACH)
         return before, before + end - start + SEED_WORDS
-    return pd.DataFrame([align(x, y, core(f, l), core(g, m)) for x, y, f, l, g, m in zip(
-        a, b, first, last, source_first, source_last)], columns=["left", "right", "identity"])
+    return pd.DataFrame([align(np.frombuffer(x, np.int32), np.frombuffer(y, np.int32), core(f, l), core(g, m))
+                         for x, y, f, l, g, m in zip(a, b, first, last, source_first, source_last)],
+                        columns=["left", "right", "identity"])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -141,38 +161,48 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(named(id_col).alias("id"), version(named(text_col)).alias("version"),
-                        words(named(text_col)).alias("words")).where(F.size("words") >= LEAST_WORDS)
-    picked = texts.select("id", "version", pick_seeds(F.transform("words", lambda w: F.xxhash64(w))).alias("s"))
+                        F.transform(words(named(text_col)), lambda w: F.xxhash64(w)).alias("words")).where(
+        F.size("words") >= LEAST_WORDS)
+    # The version and the place in the text share one number: the seeds are most of what is shuffled.
+    picked = texts.select("id", "version", pick_seeds("words").alias("s"))
     seeds = picked.select("id", "version", F.explode(F.arrays_zip("s.seed", "s.at")).alias("s")).select(
-        "id", "version", "s.seed", "s.at")
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("id", "version", "at")).alias("first"),
-                                       F.max(F.struct("id", "version")).alias("last"))
-             .where("NOT (first.id <=> last.id AND first.version = last.version)")
-             .select("seed", F.col("first.id").alias("source_id"), F.col("first.version").alias("source_version"),
-                     F.col("first.at").alias("source_at")).checkpoint())
-    elsewhere = ~(F.col("id").eqNullSafe(F.col("source_id")) & (F.col("version") == F.col("source_version")))
+        "id", (F.shiftleft(F.col("version").cast("bigint"), 32) + F.col("s.at")).alias("place"), "s.seed")
+
+    def version_of(place: str):
+        return F.shiftright(place, 32).cast("int")
+
+    def at(place: str):
+        return F.col(place).bitwiseAND(0xFFFFFFFF)
+
+    first = (seeds.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max(F.struct("id", "place")).alias("last"))
+             .where(~(F.col("first.id").eqNullSafe(F.col("last.id")) & (version_of("first.place") == version_of("last.place"))))
+             .select("seed", F.col("first.id").alias("source_id"), F.col("first.place").alias("source_place")).checkpoint())
+    elsewhere = ~(F.col("id").eqNullSafe(F.col("source_id")) & (version_of("place") == version_of("source_place")))
     pair = ["id", "version", "source_id", "source_version"]
     matched = (seeds.join(first, "seed").where(elsewhere)
-               .groupBy(*pair).agg(F.collect_list(F.shiftleft(F.col("at").cast("bigint"), 32) + F.col("source_at")).alias("matches"))
+               .groupBy("id", version_of("place").alias("version"), "source_id", version_of("source_place").alias("source_version"))
+               .agg(F.collect_list(F.shiftleft(at("place"), 32) + at("source_place")).alias("matches"))
                .where(F.size("matches") > 1))
     chained = matched.select(*pair, F.explode(chains("matches")).alias("c")).select(
-        *pair, *[F.get("c", i).alias(n) for i, n in enumerate(["first", "last", "source_first", "source_last"])]).checkpoint()
+        *pair, *[F.get("c", i).alias(n) for i, n in enumerate(["first", "last", "source_first", "source_last", "more"])]).checkpoint()
 
     def around(start: str, end: str):
         begin = F.greatest(F.col(start) - REACH, F.lit(0))
-        return F.slice("held", begin + 1, F.col(end) + SEED_WORDS + REACH - begin)
+        return F.substring("held", 4 * begin + 1, 4 * (F.col(end) + SEED_WORDS + REACH - begin))
 
     held = texts.select(F.col("id").alias("held_id"), F.col("version").alias("held_version"),
-                        F.transform("words", lambda w: F.hash(w)).alias("held")).dropDuplicates(["held_id", "held_version"])
+                        four_bytes_a_word("words").alias("held"))
     mine = chained.join(held, F.col("id").eqNullSafe(F.col("held_id")) & (F.col("version") == F.col("held_version"))).select(
         *chained.columns, around("first", "last").alias("mine"))
     both = mine.join(held, F.col("source_id").eqNullSafe(F.col("held_id")) & (F.col("source_version") == F.col("held_version"))).select(
-        *chained.columns, "mine", around("source_first", "source_last").alias("other"))
+        *chained.columns, "mine", around("source_first", "source_last").alias("other")).repartition("id", "first", "source_first")
+    # Dealt anew by chain, a document with many of them is aligned by many tasks.
     found = both.select(*chained.columns, aligned("mine", "other", "first", "last", "source_first", "source_last").alias("fit"))
-    n_words = F.col("last") - F.col("first") + SEED_WORDS + F.col("fit.left") + F.col("fit.right")
-    return found.where((n_words >= LEAST_WORDS) & (F.col("fit.identity") >= LEAST_IDENTITY)).select(
+    core = F.col("last") - F.col("first") + SEED_WORDS + F.col("fit.left")
+    n_words = core + F.greatest("fit.right", "more")
+    return found.where((core + F.col("fit.right") >= LEAST_WORDS) & (F.col("fit.identity") >= LEAST_IDENTITY)).select(
         "id", "version", (F.col("first") - F.col("fit.left")).alias("first_word"), n_words.alias("n_words"), "source_id",
-        (F.col("source_first") - F.col("fit.left")).alias("source_first_word"), F.col("fit.identity").alias("identity"))
+        (F.col("source_first") - F.col("fit.left")).alias("source_first_word"), F.col("fit.identity").alias("identity")).distinct()
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
