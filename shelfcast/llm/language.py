@@ -27,33 +27,28 @@ LETTERS = re.compile(r"[^\W\d_]+")
 
 
 class LanguageModel:
-    """Log frequencies per language of words and of n-grams, each row one entry of ``table``."""
+    """Log frequencies in each language of words (size 0) and of character n-grams."""
 
     def __init__(self, languages: list[str], counts: pd.DataFrame) -> None:
         """``counts``: columns size (0: a whole word), entry, lang, n."""
         self.languages = sorted(languages)
-        self.entries: dict[tuple[int, str], int] = {}
-        tables = []
+        self.entries: dict[int, dict[str, tuple[float, ...]]] = {size: {} for size in range(LONGEST_GRAM + 1)}
         for size, own in counts.groupby("size"):
             wide = own.pivot_table(index="entry", columns="lang", values="n", aggfunc="sum", fill_value=0).reindex(
-                columns=self.languages, fill_value=0).to_numpy(dtype=float, na_value=0) + 0.5
-            first = sum(map(len, tables))
-            names = sorted(own["entry"].unique())
-            self.entries.update({(int(size), name): first + i for i, name in enumerate(names)})
-            tables.append(np.log(wide / wide.sum(axis=0)))
-        self.table = np.concatenate(tables) if tables else np.zeros((0, len(self.languages)))
-
-    def word(self, word: str) -> np.ndarray:
+                columns=self.languages, fill_value=0)
+            frequency = wide.to_numpy(dtype=float) + 0.5
+            self.entries[int(size)] = dict(zip(wide.index, map(tuple, np.log(frequency / frequency.sum(axis=0)))))
+
+    def word(self, word: str) -> tuple[float, ...]:
         """The score of one lower-case word in each language; equal where nothing of it is known."""
-        known = self.entries.get((0, word))
-        if known is not None:
-            return self.table[known]
+        if known := self.entries[0].get(word):
+            return known
         padded = f" {word} "
         for size in range(LONGEST_GRAM, 0, -1):
-            grams = [self.entries.get((size, padded[i:i + size])) for i in range(len(padded) - size + 1)]
-            if found := [g for g in grams if g is not None]:
-                return self.table[found].mean(axis=0)
-        return np.zeros(len(self.languages))
+            get = self.entries[size].get
+            if found := [g for i in range(len(padded) - size + 1) if (g := get(padded[i:i + size]))]:
+                return tuple([sum(scores) / len(found) for scores in zip(*found)])
+        return (0.0,) * len(self.languages)
 
 
 class Reader:
