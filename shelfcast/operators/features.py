@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.codes import NO_CODE
 from shelfcast.functions.dates import iso_week, month_of, whole_days_between
 from shelfcast.operators.ordering import number_within
-from shelfcast.operators.sizing import bounded_broadcast
+from shelfcast.operators.sizing import measured
 
 STORE = ("store_code",)
 MODEL_FEATURES = ["product_idx", "week", "month", "days_since_last_sale", "qty_avg_4"]
@@ -45,7 +45,7 @@ def active_products(clean: DataFrame, anchors: DataFrame, key: str = "product",
 
 def active_history(clean: DataFrame, active: DataFrame, key: str = "product") -> DataFrame:
     """Every line of an active product of its store, over the product's whole history."""
-    keys = bounded_broadcast(active.select("store_code", key))
+    keys = measured(active.select("store_code", key))
     return keyed_lines(clean, key).join(keys, on=["store_code", key], how="left_semi")
 
 
@@ -150,7 +150,7 @@ def sales_features(history: DataFrame, active: DataFrame, anchors: DataFrame,
                    key: str = "product") -> DataFrame:
     """One feature row per active line; no column is null."""
     frames = rolling_frames(history, anchors, key)
-    profile = bounded_broadcast(product_profile(active, anchors, key))
+    profile = measured(product_profile(active, anchors, key))
     out = calendar_features(frames.join(profile, ["store_code", key]))
     return out.select("line_id", "store_code", key, "sale_ts", "product_idx", "week", "month",
                       "days_since_last_sale", "qty_avg_4", "qty_sum_4", "label", "qty")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.dates import iso_week, month_of, parse_date
 from shelfcast.operators.features import first_product_name, historical_max
 from shelfcast.operators.ordering import number_within
-from shelfcast.operators.sizing import bounded_broadcast
+from shelfcast.operators.sizing import measured
 
 SELL_THRESHOLD = 0.7
 MIN_ROLLING_MEAN = 1.0
@@ -50,17 +50,12 @@ def filter_candidates(scored: DataFrame, threshold: float = SELL_THRESHOLD,
     return scored.where(is_candidate(threshold, min_avg, min_recency_weeks))
 
 
-def rank_candidates(candidates: DataFrame, key: str = "product", limit: int | None = None) -> DataFrame:
-    """Per store, ``position`` 1, 2, ... by sell_prob descending, then sale_ts, then line_id.
-
-    Every candidate line is ranked; ``limit`` optionally keeps only the most probable lines.
-    """
+def rank_candidates(candidates: DataFrame, key: str = "product") -> DataFrame:
+    """Per store, ``position`` 1, 2, ... by sell_prob descending, then sale_ts, then line_id."""
     base = candidates.select("line_id", "store_code", key, "sell_prob", "sale_ts")
     ranked = number_within(base, ["store_code"],
                            [F.desc("sell_prob"), F.asc("sale_ts"), F.asc("line_id")],
                            name="position")
-    if limit is not None:
-        ranked = ranked.where(F.col("position") <= F.lit(limit))
     return ranked.select("line_id", "store_code", key, "sell_prob", "position")
 
 
@@ -121,7 +116,7 @@ def forecast_grid(frames: DataFrame, calendar: DataFrame, key: str = "product")
     The calendar is a lookup of Mondays (bounded by the ranges asked for), broadcast after
     its size is checked; the product side is never replicated.
     """
-    cal = bounded_broadcast(calendar)
+    cal = measured(calendar)
     on = ["store_code"] if "store_code" in calendar.columns else []
     grid = frames.join(cal, on=on, how="inner") if on else frames.crossJoin(cal)
     return grid.select("store_code", "forecast_date", key, "week", "month", "product_idx",
@@ -146,18 +141,13 @@ def forecast_rows(capped: DataFrame, key: str = "product") -> DataFrame:
 def forecast_from_scored(scored: DataFrame, history: DataFrame, calendar: DataFrame,
                          estimate: Callable[[DataFrame], DataFrame], key: str = "product",
                          threshold: float = SELL_THRESHOLD,
-                         min_avg: float = MIN_ROLLING_MEAN,
-                         max_candidate_lines: int | None = None) -> DataFrame:
+                         min_avg: float = MIN_ROLLING_MEAN) -> DataFrame:
     """The forecast rows from scored features and a quantity estimator.
 
     ``estimate`` maps grid rows to the same rows with ``raw_qty``: a fitted regressor in the
-    real forecast. ``max_candidate_lines`` optionally keeps only each store's most probable
-    candidate lines (all of them by default).
+    real forecast.
     """
     cands = filter_candidates(scored, threshold, min_avg)
-    if max_candidate_lines is not None:
-        top = rank_candidates(cands, key, max_candidate_lines).select("line_id")
-        cands = cands.join(top, "line_id", "left_semi")
     best = best_candidate_line(cands, key)
     grid = forecast_grid(product_frames(history, best, key), calendar, key)
     # The grid (stores x Mondays x candidate products) is read once per store model; keep it

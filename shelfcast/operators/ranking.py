@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import NO_CODE
-from shelfcast.operators.sizing import bounded_broadcast
+from shelfcast.operators.sizing import measured
 
 
 
@@ -25,7 +25,7 @@ def anchor_dates(clean: DataFrame, group_cols: tuple[str, ...] = ("store_code",)
 
 def store_anchors(rows: DataFrame, group_cols: tuple[str, ...] = ("store_code",)) -> DataFrame:
     """Anchors as a broadcastable lookup; ``rows`` may still hold repeated lines (max is unaffected)."""
-    return bounded_broadcast(anchor_dates(rows, group_cols, count_lines=False))
+    return measured(anchor_dates(rows, group_cols, count_lines=False))
 
 
 def with_anchor(df: DataFrame, anchors: DataFrame,

@@ -1,23 +1,17 @@
-"""Broadcasting behind a measured size bound."""
+"""Lookup tables whose real size is known before they are joined."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest number of rows a derived lookup table may have to be shipped to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
+def measured(df: DataFrame) -> DataFrame:
+    """``df`` kept after one evaluation, so that joins with it are planned from its size in bytes.
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unmarked.
-
-    The table is persisted and counted first, so the decision rests on its real size and
-    the join above it reads the persisted copy. Beyond the bound the join is left to a
-    shuffle, where adaptive execution splits skewed partitions.
+    Below ``spark.sql.autoBroadcastJoinThreshold`` Spark broadcasts it; above, the join is a shuffle whose
+    skewed partitions adaptive execution splits.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(kept)
+    kept.count()
     return kept

@@ -72,12 +72,3 @@ def test_empty_inputs_give_empty_typed_output(spark):
     cal = FC.monday_calendar(spark, "2024-10-28", "2024-11-04")
     assert FC.forecast_from_scored(none, history, cal, lambda g: g.withColumn("raw_qty", F.lit(1.0))).count() == 0
 
-
-def test_candidate_line_limit(spark):
-    scored, history = scored_fixture(spark)
-    cands = FC.filter_candidates(scored)
-    assert [r.line_id for r in FC.rank_candidates(cands, limit=2).orderBy("position").collect()] == [4, 5]
-    cal = FC.monday_calendar(spark, "2024-10-28", "2024-11-04")
-    out = FC.forecast_from_scored(scored, history, cal, lambda g: g.withColumn("raw_qty", F.lit(1.0)),
-                                  max_candidate_lines=2)
-    assert {r.product for r in out.collect()} == {"AAA1"}
