@@ -8,7 +8,7 @@ A typed sale date is accepted in exactly three forms, taken as typed (no trimmin
 
 Anything else, including impossible calendar dates such as 2024-02-30, gives null. Each
 form is checked with an anchored regular expression and its parts are assembled with
-``try_make_timestamp_ntz``, so no time zone and no lenient formatter is involved.
+``try_make_timestamp_ntz`` (``\\z``, as ``$`` would let a final line break pass), so no time zone and no lenient formatter is involved.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
-US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
+US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def _int(c: Column) -> Column:

@@ -161,13 +161,13 @@ def upsert_ledger_corrections(spark: SparkSession, batch: DataFrame, table_dir:
 
 
 def clean_ledger_files(spark: SparkSession, path: str, out_dir: str | None = None,
-                       quarantine_dir: str | None = None, multi_line: bool = False) -> DataFrame:
+                       quarantine_dir: str | None = None, multi_line: bool = False, store: str | None = None) -> DataFrame:
     """Cleans headed CSV exports read from ``path`` (a file, folder or glob), like :func:`clean_ledger`.
 
-    Missing-value tokens read as null; columns the export lacks (line ids, store) are null, so
-    each file should carry at least the dated, coded and priced columns.
+    Missing-value tokens read as null. Each file must have the dated, coded and priced columns; ``store``
+    names the store of a file without one, and lines without an id are never merged.
     """
-    raw = L.read_ledger_csv(spark, path, multi_line=multi_line)
+    raw = L.read_ledger_csv(spark, path, multi_line=multi_line, store=store)
     clean = C.clean_lines(raw)
     if out_dir is not None:
         write_clean_ledger(clean, out_dir)

@@ -10,7 +10,8 @@ from shelfcast.operators import evaluation as E
 from shelfcast.operators import forecast as FC
 from shelfcast.operators import models as M
 from shelfcast.operators import serving as S
-from shelfcast.operators.sizing import bounded_broadcast
+from shelfcast.operators.features import encode_products
+from shelfcast.operators.sizing import measured
 from shelfcast.plans.features import ForecastInputs, product_inputs, sku_inputs
 from shelfcast.session import stage_by_store
 from shelfcast.sources.files import write_forecast
@@ -40,11 +41,13 @@ class FittedForecast:
     """Scored features and per-store models of one ledger, fitted once and reused."""
 
     def __init__(self, inputs: ForecastInputs, settings: M.TreeSettings = M.TreeSettings(),
-                 models: dict[str, M.StoreModels] | None = None):
-        """Fits both models per store, or reuses ``models`` (for example loaded from disk)."""
+                 models: dict[str, M.StoreModels] | None = None, index: DataFrame | None = None):
+        """Fits both models per store, or reuses ``models`` with the product ``index`` they were trained on."""
         self.inputs = inputs
         self.features = inputs.features(persist=True)
-        self.models = models or M.fit_sell_classifiers(self.features, settings)
+        if index is not None:
+            self.features = M.with_saved_index(self.features, index, inputs.key)
+        self.models = M.fit_sell_classifiers(self.features, settings) if models is None else models
         self.scored = stage_by_store(M.score_sell_probability(self.features, self.models), "scores")
         if models is None:
             M.fit_quantity_regressors(self.scored, self.models, settings)
@@ -52,8 +55,8 @@ class FittedForecast:
     @classmethod
     def from_saved(cls, inputs: ForecastInputs, model_dir: str) -> "FittedForecast":
         """Scores with models saved by :func:`train_store_models` instead of refitting."""
-        stores = [r[0] for r in inputs.anchors.select("store_code").collect()]
-        return cls(inputs, models=M.load_models(model_dir, stores))
+        models, index = M.load_models(inputs.clean.sparkSession, model_dir)
+        return cls(inputs, models=models, index=index)
 
     def forecast(self, calendar: DataFrame) -> DataFrame:
         return FC.forecast_from_scored(self.scored, self.inputs.history, calendar,
@@ -93,7 +96,7 @@ def forecast_sales(spark: SparkSession, data_dir: str, start_date: str | None =
     fitted = (FittedForecast.from_saved(inputs, model_dir) if model_dir is not None
               else FittedForecast(inputs))
     out = fitted.forecast(calendar_for(spark, fitted.inputs, start_date, end_date))
-    if csv_path is not None:
+    if csv_path is not None or json_path is not None:
         write_forecast(out, csv_path, json_path)
     return out
 
@@ -104,7 +107,7 @@ def forecast_by_sku(spark: SparkSession, data_dir: str, start_date: str | None =
     """The same two-stage forecast over the typed SKU table, keyed on the integer SKU."""
     fitted = FittedForecast(sku_inputs(spark, data_dir))
     out = fitted.forecast(calendar_for(spark, fitted.inputs, start_date, end_date))
-    if csv_path is not None:
+    if csv_path is not None or json_path is not None:
         write_forecast(out, csv_path, json_path)
     return out
 
@@ -115,7 +118,7 @@ def train_store_models(spark: SparkSession, data_dir: str, model_dir: str | None
 
     fitted = FittedForecast(product_inputs(spark, data_dir))
     path = model_dir or work_dir(spark, "store-models")
-    saved = M.save_models(fitted.models, path)
+    saved = M.save_models(fitted.models, encode_products(fitted.inputs.active), path)
     return spark.createDataFrame(saved, "store_code string, model string, path string, train_lines bigint")
 
 
@@ -176,7 +179,7 @@ def evaluate_quantity_regressor(spark: SparkSession, data_dir: str) -> DataFrame
     means = spark.createDataFrame(
         [(s, float(m.train_mean_qty)) for s, m in fitted.models.items() if m.regressor is not None],
         "store_code string, train_mean_qty double")
-    return E.regressor_report(predicted, bounded_broadcast(means))
+    return E.regressor_report(predicted, measured(means))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, weeks: int = FORECAST_WEEKS) -> DataFrame:

@@ -66,22 +66,24 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("store").parquet(path))
 
 
-def write_forecast(forecast: DataFrame, csv_path: str, json_path: str | None = None) -> str:
+def write_forecast(forecast: DataFrame, csv_path: str | None, json_path: str | None = None) -> str:
     """Headed CSV at ``csv_path`` and JSON records with ISO dates at a distinct ``json_path``.
 
     Returns the JSON path used; when none is given it is ``csv_path`` with ``.json`` in
-    place of a trailing ``.csv`` (or appended), never the CSV path itself.
+    place of a trailing ``.csv`` (or appended), never the CSV path itself. Without a CSV path only
+    the JSON records are written.
     """
     spark = forecast.sparkSession
     if json_path is None:
         json_path = (csv_path[:-4] if csv_path.endswith(".csv") else csv_path) + ".json"
-    if json_path.rstrip("/") == csv_path.rstrip("/"):
+    if csv_path and json_path.rstrip("/") == csv_path.rstrip("/"):
         raise ValueError("forecast JSON and CSV paths must differ")
     rows = forecast.orderBy(*[c for c in ("store_code", "forecast_date") if c in forecast.columns])
-    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(csv_path)
+    if csv_path:
+        rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(csv_path)
+        _write_schema(spark, forecast, csv_path)
     (rows.write.mode("overwrite").option("dateFormat", "yyyy-MM-dd")
      .option("ignoreNullFields", "false").json(json_path))
-    _write_schema(spark, forecast, csv_path)
     _write_schema(spark, forecast, json_path)
     return json_path
 

@@ -12,6 +12,9 @@ from shelfcast.schema import (CLEANING_REQUIRED, RAW_LEDGER_COLUMNS, RAW_LEDGER_
 from shelfcast.sources.tables import read_table
 
 TEXT_COLUMNS = ["date_text", "customer", "item", "memo"]
+# Headers of the point-of-sale export and the columns they stand for.
+EXPORT_HEADERS = {"Date": "date_text", "Item": "item", "Memo": "memo", "Qty": "qty", "Sales Price": "sales_price",
+                  "Amount": "amount"}
 NUMBER_COLUMNS = ["qty", "sales_price", "amount"]
 
 
@@ -46,8 +49,12 @@ def read_raw_ledger(df: DataFrame) -> DataFrame:
     return df.select(*exprs)
 
 
-def read_ledger_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """A headed CSV ledger export in the raw ledger's columns.
+def read_ledger_csv(spark: SparkSession, path: str, multi_line: bool = False, store: str | None = None) -> DataFrame:
+    """A headed CSV ledger export in the raw ledger's columns, followed by any others it has, as text.
+
+    The headers of the point-of-sale export (``EXPORT_HEADERS``) are accepted for ours. ``store`` names the
+    store of a file that has no store column. A file without line ids gets one per row, so equal sales
+    lines stay separate.
 
     Every field is read as text, missing tokens become null, and numbers are cast with
     ``try_cast`` so unreadable numbers become null rather than failing the job. ``multi_line``
@@ -56,9 +63,16 @@ def read_ledger_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("multiLine", multi_line).option("mode", "PERMISSIVE")
            .csv(path))
+    raw = raw.withColumnsRenamed({old: new for old, new in EXPORT_HEADERS.items() if new not in raw.columns})
     require_names(raw, CLEANING_REQUIRED, f"ledger file {path}")
     exprs = []
     for name, dtype in RAW_LEDGER_COLUMNS:
+        if name == "store_code" and store is not None:
+            exprs.append(F.lit(store).alias(name))
+            continue
+        if name not in raw.columns and name == "line_id":
+            exprs.append(F.monotonically_increasing_id().alias(name))
+            continue
         if name not in raw.columns:
             exprs.append(F.lit(None).cast(dtype).alias(name))
             continue
@@ -69,7 +83,8 @@ def read_ledger_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
             exprs.append(null_nan(text.try_cast(dtype)).alias(name))
         else:
             exprs.append(text.try_cast(dtype).alias(name))
-    return raw.select(*exprs)
+    known = {*RAW_LEDGER_NAMES, "product"}
+    return raw.select(*exprs, *[null_missing_tokens(c).alias(c) for c in raw.columns if c not in known])
 
 
 def ledger_from_table(df: DataFrame, key: str = "sku", ts: str = "sale_ts") -> DataFrame:
