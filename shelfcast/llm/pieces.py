@@ -25,7 +25,8 @@ from shelfcast.sources.tables import read_table
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_WORDS = 200_000
+CACHED_WORDS = 150_000
+ROWS_AT_ONCE = 500
 CACHED_LENGTH = 40
 UNKNOWN_PENALTY = 10.0
 
@@ -65,7 +66,8 @@ class PieceModel:
             return max(closed, end)
 
         for last, (length, score, piece) in self.automaton.iter(text):
-            closed = close(last)
+            if closed < last:
+                closed = close(last)
             value = best[last + 1 - length] + score
             if value > best[last + 1]:
                 best[last + 1], step[last + 1] = value, (length, piece)
@@ -107,11 +109,17 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+@lru_cache(1)
+def loaded(model: bytes) -> PieceModel:
+    """The model in this Python worker, which keeps the words it has solved from one task to the next."""
+    return PieceModel(model)
+
+
 def encode(text: Column, model: bytes) -> Column:
     """Token ids of each text (array<int>): null for null, empty for an empty text."""
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = PieceModel(model)
+        pieces = loaded(model)
         for batch in batches:
             yield batch.map(lambda t: None if t is None else np.array(pieces.encode(t), dtype=np.int32))
     return ids(text)
@@ -121,12 +129,29 @@ def decode(ids: Column, model: bytes) -> Column:
     """The text of each list of token ids; null for null."""
     @F.pandas_udf("string")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = PieceModel(model)
+        pieces = loaded(model)
         for batch in batches:
             yield batch.map(lambda found: None if found is None else pieces.decode(found.tolist()))
     return texts(ids)
 
 
+def encode_and_check(text: Column, model: bytes) -> Column:
+    """``token_ids`` as :func:`encode` gives them, and ``restored``: whether decoding them gives the text back exactly."""
+    @F.pandas_udf("token_ids array<int>, restored boolean")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pieces = loaded(model)
+
+        def one(text: str | None) -> tuple[np.ndarray | None, bool]:
+            if text is None:
+                return None, True
+            ids = pieces.encode(text)
+            return np.array(ids, dtype=np.int32), pieces.decode(ids) == text
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):  # ids of a whole batch would take far more room than its texts
+                yield pd.DataFrame([one(t) for t in batch[start:start + ROWS_AT_ONCE]], columns=["token_ids", "restored"])
+    return both(text)
+
+
 def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's token ids, and whether decoding them gives the text back exactly.
 
@@ -134,6 +159,5 @@ def encoded_documents(spark: SparkSession, data_dir: str, model_path: str | None
     """
     model = read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = docs.withColumn("token_ids", encode(F.col("text"), model))
-    return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
-                          decode(F.col("token_ids"), model).eqNullSafe(F.col("text")).alias("restored"))
+    encoded = docs.select("doc_id", encode_and_check(F.col("text"), model).alias("e")).select("doc_id", "e.*")
+    return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "restored")
