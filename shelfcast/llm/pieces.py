@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -25,12 +26,28 @@ from shelfcast.sources.tables import read_table
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_WORDS = 150_000
+CACHED_WORDS = 400_000
 ROWS_AT_ONCE = 500
 CACHED_LENGTH = 40
 UNKNOWN_PENALTY = 10.0
 
 
+class SolvedWords(dict):
+    """The ids of words met before; looking up a new word solves it. Long words are not kept."""
+
+    def __init__(self, solve: Callable[[str], tuple[int, ...]]) -> None:
+        super().__init__()
+        self.solve = solve
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.solve(word)
+        if len(word) <= CACHED_LENGTH:
+            if len(self) >= CACHED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class PieceModel:
     """A vocabulary file's pieces, scores and text normalization."""
 
@@ -41,9 +58,10 @@ class PieceModel:
         self.unknown = self.rules.unk_id()
         self.bytes = {int(self.texts[i][3:5], 16): i for i in ids if self.rules.is_byte(i)}
         self.byte_of = {i: value for value, i in self.bytes.items()}
+        self.is_byte = np.isin(np.arange(len(self.texts)), list(self.byte_of))
         plain = [i for i in ids if not (self.rules.is_byte(i) or self.rules.is_control(i)
                                         or self.rules.is_unused(i) or self.rules.is_unknown(i))]
-        self.silent = {i for i in ids if self.rules.is_control(i)}
+        self.shown = ["" if self.rules.is_control(i) else self.texts[i].replace(SPACE, " ") for i in ids]
         self.unknown_score = min(self.rules.get_score(i) for i in plain) - UNKNOWN_PENALTY
         self.characters = {self.texts[i] for i in plain if len(self.texts[i]) == 1}
         self.by_word = not any(SPACE in self.texts[i].lstrip(SPACE) for i in plain)
@@ -51,12 +69,12 @@ class PieceModel:
         for i in plain:
             self.automaton.add_word(self.texts[i], (len(self.texts[i]), self.rules.get_score(i), i))
         self.automaton.make_automaton()
-        self.cached = lru_cache(CACHED_WORDS)(self.segment)
+        self.solved = SolvedWords(self.segment)
 
     def segment(self, text: str) -> tuple[int, ...]:
         """Ids of the best segmentation of a normalized text; the longest piece wins a tie."""
         best, step = [0.0] + [-np.inf] * len(text), [(0, self.unknown)] * (len(text) + 1)
-        closed = 0
+        closed, strange = 0, not self.characters.issuperset(text)
 
         def close(end: int) -> int:
             """Lets a character that is no piece stand as unknown, once all pieces ending there are in."""
@@ -66,12 +84,13 @@ class PieceModel:
             return max(closed, end)
 
         for last, (length, score, piece) in self.automaton.iter(text):
-            if closed < last:
+            if strange and closed < last:
                 closed = close(last)
             value = best[last + 1 - length] + score
             if value > best[last + 1]:
                 best[last + 1], step[last + 1] = value, (length, piece)
-        close(len(text))
+        if strange:
+            close(len(text))
         found, at = [], len(text)
         while at:
             length, piece = step[at]
@@ -84,23 +103,19 @@ class PieceModel:
             at -= length
         return tuple(reversed(found))
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         text = self.rules.normalize(text)
-        if not self.by_word:
-            return list(self.segment(text))
-        out: list[int] = []
-        for word in WORD.findall(text):
-            out += self.cached(word) if len(word) <= CACHED_LENGTH else self.segment(word)
-        return out
-
-    def decode(self, ids: list[int]) -> str:
+        words = WORD.findall(text) if self.by_word else [text]
+        return np.fromiter(chain.from_iterable(map(self.solved.__getitem__, words)), dtype=np.int32)
+
+    def decode(self, ids: np.ndarray) -> str:
         """The normalized text of the ids, without the space that encoding puts in front."""
-        if self.byte_of.keys() & set(ids):
-            text = b"".join(bytes([self.byte_of[i]]) if i in self.byte_of else self.texts[i].encode()
-                            for i in ids if i not in self.silent).decode(errors="replace")
+        if self.is_byte[ids].any():
+            text = b"".join([bytes([self.byte_of[i]]) if i in self.byte_of else self.shown[i].encode()
+                             for i in ids.tolist()]).decode(errors="replace")
         else:
-            text = "".join([self.texts[i] for i in ids if i not in self.silent])
-        return text.replace(SPACE, " ").removeprefix(" ")
+            text = "".join(map(self.shown.__getitem__, ids.tolist()))
+        return text.removeprefix(" ")
 
 
 def read_model(path: str) -> bytes:
@@ -121,7 +136,7 @@ def encode(text: Column, model: bytes) -> Column:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = loaded(model)
         for batch in batches:
-            yield batch.map(lambda t: None if t is None else np.array(pieces.encode(t), dtype=np.int32))
+            yield batch.map(lambda t: None if t is None else pieces.encode(t))
     return ids(text)
 
 
@@ -131,7 +146,7 @@ def decode(ids: Column, model: bytes) -> Column:
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = loaded(model)
         for batch in batches:
-            yield batch.map(lambda found: None if found is None else pieces.decode(found.tolist()))
+            yield batch.map(lambda found: None if found is None else pieces.decode(found))
     return texts(ids)
 
 
@@ -145,7 +160,7 @@ def encode_and_check(text: Column, model: bytes) -> Column:
             if text is None:
                 return None, True
             ids = pieces.encode(text)
-            return np.array(ids, dtype=np.int32), pieces.decode(ids) == text
+            return ids, pieces.decode(ids) == text
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):  # ids of a whole batch would take far more room than its texts
                 yield pd.DataFrame([one(t) for t in batch[start:start + ROWS_AT_ONCE]], columns=["token_ids", "restored"])
