@@ -43,6 +43,21 @@ def active_products(clean: DataFrame, anchors: DataFrame, key: str = "product",
             .where(F.col("last_sale_ts") >= cutoff).select("store_code", key, "last_sale_ts"))
 
 
+def recent_products(lines: DataFrame, key: str = "product", weeks: int = 4) -> DataFrame:
+    """Active products as :func:`active_products` gives them, with their store's ``anchor_ts``.
+
+    One aggregation over the lines yields both, so only a row per product is shuffled. Repeated
+    lines change nothing. The window holds one store's catalogue.
+    """
+    last = lines.groupBy("store_code", key).agg(F.max("sale_ts").alias("last_sale_ts"), F.max(
+        F.when(F.col("qty").isNotNull() & ~F.isnan("qty"), F.col("sale_ts"))).alias("last_keyed_ts"))
+    dated = last.withColumn("anchor_ts", F.max("last_sale_ts").over(Window.partitionBy("store_code")))
+    cutoff = F.col("anchor_ts") - F.expr(f"INTERVAL {7 * int(weeks)} DAYS")
+    known = F.col(key).isNotNull() & (F.col(key) != NO_CODE if key == "product" else F.lit(True))
+    return (dated.where(known & F.col("store_code").isNotNull() & (F.col("last_keyed_ts") >= cutoff))
+            .select("store_code", key, F.col("last_keyed_ts").alias("last_sale_ts"), "anchor_ts"))
+
+
 def active_history(clean: DataFrame, active: DataFrame, key: str = "product") -> DataFrame:
     """Every line of an active product of its store, over the product's whole history."""
     keys = measured(active.select("store_code", key))
@@ -60,9 +75,13 @@ def active_row_count(stores: DataFrame, history: DataFrame, key: str = "product"
 
 def days_since_last_sale(active: DataFrame, anchors: DataFrame, key: str = "product") -> DataFrame:
     """Whole days from each active product's last sale to its store's anchor."""
-    return (active.join(anchors.select("store_code", "anchor_ts"), "store_code")
-            .select("store_code", key,
-                    whole_days_between("last_sale_ts", "anchor_ts").alias("days_since_last_sale")))
+    return days_to_anchor(active.join(anchors.select("store_code", "anchor_ts"), "store_code"), key)
+
+
+def days_to_anchor(recent: DataFrame, key: str = "product") -> DataFrame:
+    """:func:`days_since_last_sale` of products that carry their store's ``anchor_ts``."""
+    return recent.select("store_code", key,
+                         whole_days_between("last_sale_ts", "anchor_ts").alias("days_since_last_sale"))
 
 
 def recency_weeks(days: DataFrame, key: str = "product") -> DataFrame:

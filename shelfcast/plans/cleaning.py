@@ -57,9 +57,9 @@ def cleaned(spark: SparkSession, data_dir: str, columns: list[str] | None = None
 
 
 def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows before repeats are removed: enough for maxima such as store anchors."""
+    """Cleaned rows before repeats are removed: enough for maxima such as a product's last sale."""
     return C.clean_rows(L.check_cleanable(L.load_ledger(spark, data_dir))).select(
-        "store_code", "sale_ts")
+        "store_code", "product", "sale_ts", "qty")
 
 
 def analysis_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.operators import features as X
 from shelfcast.operators.models import with_split
 from shelfcast.operators.ranking import store_anchors
-from shelfcast.plans.cleaning import analysis_ledger
+from shelfcast.plans.cleaning import analysis_ledger, cleaned_rows
 from shelfcast.plans.ranking import ledger_from_table
 from shelfcast.session import stage_by_store
 from shelfcast.sources.tables import read_table
@@ -53,8 +53,13 @@ def sku_inputs(spark: SparkSession, data_dir: str) -> ForecastInputs:
     return inputs_from_ledger(ledger_from_table(spark, data_dir), "sku")
 
 
+def _recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active products with their stores' anchors, without keeping or deduplicating the ledger."""
+    return X.recent_products(cleaned_rows(spark, data_dir))
+
+
 def active_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_inputs(spark, data_dir).active
+    return _recent(spark, data_dir).drop("anchor_ts")
 
 
 def active_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,17 +73,15 @@ def active_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def days_since_last_sale(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = product_inputs(spark, data_dir)
-    return X.days_since_last_sale(inputs.active, inputs.anchors)
+    return X.days_to_anchor(_recent(spark, data_dir))
 
 
 def recency_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = product_inputs(spark, data_dir)
-    return X.recency_weeks(X.days_since_last_sale(inputs.active, inputs.anchors))
+    return X.recency_weeks(X.days_to_anchor(_recent(spark, data_dir)))
 
 
 def encode_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.encode_products(product_inputs(spark, data_dir).active)
+    return X.encode_products(_recent(spark, data_dir))
 
 
 def first_product_name(spark: SparkSession, data_dir: str) -> DataFrame:

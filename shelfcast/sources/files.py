@@ -56,6 +56,8 @@ def write_clean_ledger(clean: DataFrame, path: str, partitions: int | None = Non
     out = (clean.withColumn("store", F.col("store_code"))
            .repartitionByRange(n, "store", "sale_ts", "line_id")
            .sortWithinPartitions("store", "sale_ts", "line_id"))
+    # As text, times keep their fractions of a second and whole seconds stay short.
+    out = out.withColumns({c: F.col(c).cast("string") for c, kind in out.dtypes if kind.startswith("timestamp")})
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**CSV_WRITE_OPTIONS).partitionBy("store").csv(path))
 

@@ -58,7 +58,8 @@ def clean_ledger_stream(spark: SparkSession, landing_dir: str, out_dir: str, che
     cleaned = _clean_once(ledger_stream(spark, landing_dir, max_files_per_trigger))
     _run(cleaned.writeStream.format("parquet").option("path", out_dir)
          .partitionBy("store_code").outputMode("append"), checkpoint_dir)
-    return spark.read.parquet(out_dir).select(*CLEAN_LEDGER_NAMES)
+    # Without a schema, store codes in folder names such as 007 would read back as numbers.
+    return spark.read.schema(cleaned.schema).parquet(out_dir).select(*CLEAN_LEDGER_NAMES)
 
 
 def product_totals_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,

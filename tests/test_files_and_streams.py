@@ -208,3 +208,20 @@ def test_forecast_job_writes_files_even_when_empty(spark, small_dir, scratch):
               for ln in open(os.path.join(csv_path, name)).read().splitlines()[:1]]
     assert header and header[0] == "store_code,forecast_date,product,product_name,predicted_qty"
     assert os.path.isdir(json_path) and os.path.isdir(os.path.join(json_path, "_schema"))
+
+
+def test_written_ledger_keeps_fractions_of_a_second(spark, small_dir, scratch):
+    clean = cleaning.cleaned(spark, small_dir).limit(2).withColumn(
+        "exported_at", F.expr("timestamp_ntz'2024-10-07 08:30:00.25'"))
+    out = os.path.join(scratch, "clean")
+    write_clean_ledger(clean, out)
+    back = spark.read.option("header", True).csv(out)
+    assert {r.exported_at for r in back.collect()} == {"2024-10-07 08:30:00.25"}
+    assert all(len(r.sale_ts) == len("2024-10-07 00:00:00") for r in back.collect())
+
+
+def test_streamed_ledger_keeps_store_codes_as_text(spark, small_dir, scratch):
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    load_ledger(spark, small_dir).withColumn("store_code", F.lit("007")).write.parquet(landing)
+    streamed = S.clean_ledger_stream(spark, landing, out, ckpt, max_files_per_trigger=100)
+    assert {r.store_code for r in streamed.select("store_code").distinct().collect()} == {"007"}
