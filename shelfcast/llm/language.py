@@ -21,6 +21,7 @@ from shelfcast.sources.tables import read_table
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 DOCS_PER_LANGUAGE = 1000
+SAMPLE_PARTS = 64
 LEAST_COUNT = 3
 CACHED_WORDS = 300_000
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -91,8 +92,10 @@ def fit_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAG
     """
     rows = labelled.select(named(id_col).alias("id"), named(text_col).alias("text"), named(lang_col).alias("lang")).where(
         "text IS NOT NULL AND lang IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    picked = rows.select("id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= docs_per_language)
+    picked = rows.select("id", "lang", F.pmod(F.hash("id"), F.lit(SAMPLE_PARTS)).alias("part"))
+    for group in (["lang", "part"], ["lang"]):  # the first of each part hold the first of all, and a bounded number is left to rank
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("id"), "id")
+        picked = picked.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= docs_per_language)
     sample = rows.join(F.broadcast(picked.select("id", "lang").distinct()), ["id", "lang"])
     letters = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     words = sample.select("lang", F.explode(letters).alias("entry")).groupBy("lang", "entry").agg(F.count(F.lit(1)).alias("n"))
