@@ -12,6 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.codes import product_code
+from shelfcast.functions.dates import parse_sale_ts
+from shelfcast.operators.cleaning import reject_reason
+
 TXN_KEY = ["store_code", "txn_num", "txn_line"]
 VERSION_COLUMNS = ["store_code", "txn_num", "txn_line", "line_id", "export_file", "exported_at",
                    "row_no", "txn_type", "date_text", "customer", "item", "memo", "qty",
@@ -31,6 +35,28 @@ def latest_versions(ledger: DataFrame) -> DataFrame:
     return _latest(ledger.select(*VERSION_COLUMNS), F.count_distinct("line_id"))
 
 
+def restated_sales(ledger: DataFrame) -> DataFrame:
+    """Monthly totals per store and product as first exported, beside those of the latest versions.
+
+    A version counts if the cleaning rules keep it, under its own product and month; versions between the
+    first and the latest count nowhere. Lines exported once are both, and repeated rows change nothing.
+    """
+    order = F.struct("exported_at", "line_id")
+    version = F.struct(reject_reason().isNull().alias("kept"), product_code("item").alias("product"),
+                       F.to_date(F.date_trunc("month", parse_sale_ts("date_text"))).alias("month_start"), "qty", "amount")
+    ends = ledger.groupBy(*TXN_KEY).agg(F.min_by(version, order).alias("first"), F.max_by(version, order).alias("latest"))
+    sides = ends.select("store_code", F.explode(F.array(
+        F.struct(F.lit("first").alias("side"), F.col("first").alias("v")),
+        F.struct(F.lit("latest").alias("side"), F.col("latest").alias("v")))).alias("s")).select("store_code", "s.side", "s.v.*")
+
+    def total(side: str, value: str) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("side") == side, F.col(value))), F.lit(0.0))
+
+    return sides.where("kept").groupBy("store_code", "month_start", "product").agg(
+        total("first", "qty").alias("first_qty"), total("latest", "qty").alias("latest_qty"),
+        F.round(total("first", "amount"), 2).alias("first_amount"), F.round(total("latest", "amount"), 2).alias("latest_amount"))
+
+
 def version_log(ledger: DataFrame) -> DataFrame:
     """The distinct (transaction line, line_id) pairs seen: what ``versions`` counts."""
     return ledger.select(*TXN_KEY, "line_id").distinct()

@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from shelfcast.plans import cleaning, cleaning_sql, features, features_sql, forecast, forecast_sql
+from shelfcast.plans import cleaning, cleaning_sql, features, features_sql, forecast, forecast_sql, insight, insight_sql
 from shelfcast.plans import ranking, ranking_sql
 
 CASES = {
@@ -36,6 +36,9 @@ CASES = {
     "top_products_by_sku": (ranking.top_products_by_sku, ranking_sql.TOP_PRODUCTS_BY_SKU),
     "product_memo_variants": (ranking.product_memo_variants, ranking_sql.PRODUCT_MEMO_VARIANTS),
     "store_week_sales": (ranking.store_week_sales, ranking_sql.STORE_WEEK_SALES),
+    "products_bought_together": (insight.products_bought_together, insight_sql.PRODUCTS_BOUGHT_TOGETHER),
+    "restated_sales": (insight.restated_sales, insight_sql.RESTATED_SALES),
+    "replay_requests": (insight.replay_requests, insight_sql.REPLAY_REQUESTS),
     "active_products": (features.active_products, features_sql.ACTIVE_PRODUCTS),
     "active_history": (features.active_history, features_sql.ACTIVE_HISTORY),
     "active_row_count": (features.active_row_count, features_sql.ACTIVE_ROW_COUNT),
