@@ -1,13 +1,15 @@
 """Passages of a document that an earlier document already holds, found even if words were changed.
 
 Seeds are hashes of five words, the smallest of every sixteen neighbouring ones, so any 20 words two texts
-share give them a common seed. Each seed points to the document that holds it first. A document's seeds
-that point to one source are chained in order of both texts; a Fenwick tree finds the best predecessor of
+share give them a common seed. Each seed points to the document that holds it first. So does each run of
+two, four and eight seeds that are found in several documents, unless one document is the first to hold
+every seed of it: a passage whose parts stand in different earlier documents still finds one that holds
+them together. A document's seeds that point to one source are chained in order of both texts; a Fenwick tree finds the best predecessor of
 each in logarithmic time, with a cost for the words skipped. Chains are then aligned on the words of both
 texts: their ends are extended word by word and what lies between is compared by longest common
 subsequence.
 
-No pairs within a group of copies are formed: everything refers to the first holder of its seeds.
+No pairs within a group of copies are formed: everything refers to the first holder of its seeds or runs.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from shelfcast.sources.tables import read_table
 
 SEED_WORDS = 5
 SEED_WINDOW = 16
+RUNS = (2, 4, 8)
 LEAST_WORDS = 50
 LEAST_IDENTITY = 0.7
 GAP_COST = 0.1
@@ -46,6 +49,45 @@ def pick_seeds(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([pick(w) for w in batch], columns=["seed", "at"])
 
 
+def runs_of(at: np.ndarray, seed: np.ndarray, holder: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of runs of seeds, where each starts, and the steps from seed to seed, eight bits each.
+
+    ``holder`` and ``there`` say which document holds a seed first, and where. Runs that this document holds
+    in the same order are left out, as their seeds already lead to it; so are runs that repeat a seed.
+    """
+    near = np.diff(at) < 256
+    apart = np.diff(there)
+    together = (np.diff(holder) == 0) & (apart > 0) & (apart < 256)
+    found = [(np.zeros(0, np.int64),) * 3]
+    for length in RUNS:
+        if len(at) < length:
+            break
+        def over(x: np.ndarray, width: int) -> np.ndarray:
+            return np.lib.stride_tricks.sliding_window_view(x, width)
+        kept = np.flatnonzero(over(near, length - 1).all(axis=1) & ~over(together, length - 1).all(axis=1))
+        kept = kept[(np.diff(np.sort(over(seed, length)[kept], axis=1), axis=1) != 0).all(axis=1)]
+        steps = (over(np.diff(at), length - 1)[kept] << np.arange(0, 8 * (length - 1), 8)).sum(axis=1)
+        found.append((shingles(seed, length)[kept].view(np.int64), at[kept], steps))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+@F.pandas_udf(T.StructType([T.StructField(n, T.ArrayType(T.LongType())) for n in ("seed", "at", "steps")]))
+def pick_runs(at: pd.Series, seed: pd.Series, holder: pd.Series, there: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([runs_of(*x) for x in zip(at, seed, holder, there)], columns=["seed", "at", "steps"])
+
+
+def every_seed(matches: np.ndarray, steps: np.ndarray, source_steps: np.ndarray) -> np.ndarray:
+    """The matches of all seeds of matching runs, given those of their first seeds."""
+    found = [matches]
+    while len(matches):
+        on = (steps & 255) > 0
+        matches, steps, source_steps = matches[on], steps[on], source_steps[on]
+        matches = matches + ((steps & 255) << 32) + (source_steps & 255)
+        steps, source_steps = steps >> 8, source_steps >> 8
+        found.append(matches)
+    return np.concatenate(found)
+
+
 def chain(matches: np.ndarray) -> list[list[int]]:
     """Chains of matches as [first, last, source first, source last, more]; no match is used twice.
 
@@ -105,8 +147,8 @@ def four_bytes_a_word(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 @F.pandas_udf(T.ArrayType(T.ArrayType(T.IntegerType())))
-def chains(matches: pd.Series) -> pd.Series:
-    return matches.map(chain)
+def chains(matches: pd.Series, steps: pd.Series, source_steps: pd.Series) -> pd.Series:
+    return pd.Series([chain(every_seed(*x)) for x in zip(matches, steps, source_steps)], dtype=object)
 
 
 def common_words(a: list[int], b: list[int]) -> int:
@@ -174,16 +216,30 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def at(place: str):
         return F.col(place).bitwiseAND(0xFFFFFFFF)
 
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max(F.struct("id", "place")).alias("last"))
-             .where(~(F.col("first.id").eqNullSafe(F.col("last.id")) & (version_of("first.place") == version_of("last.place"))))
-             .select("seed", F.col("first.id").alias("source_id"), F.col("first.place").alias("source_place")).checkpoint())
+    def with_source(seeds: DataFrame) -> DataFrame:
+        """The seeds that several documents hold, with the first place that holds them."""
+        place = F.struct("id", "place", "steps")
+        first = (seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                 .where(~(F.col("first.id").eqNullSafe(F.col("last.id")) & (version_of("first.place") == version_of("last.place"))))
+                 .select("seed", F.col("first.id").alias("source_id"), F.col("first.place").alias("source_place"),
+                         F.col("first.steps").alias("source_steps")).checkpoint())
+        return seeds.join(first, "seed")
+
+    single = with_source(seeds.withColumn("steps", F.lit(0).cast("bigint"))).checkpoint()
+    in_order = F.sort_array(F.collect_list(F.struct(
+        at("place").alias("at"), "seed", F.xxhash64("source_id", version_of("source_place")).alias("holder"),
+        at("source_place").alias("there"))))
+    runs = (single.groupBy("id", version_of("place").alias("version")).agg(in_order.alias("s"))
+            .select("id", "version", pick_runs("s.at", "s.seed", "s.holder", "s.there").alias("s"))
+            .select("id", "version", F.explode(F.arrays_zip("s.seed", "s.at", "s.steps")).alias("s"))
+            .select("id", (F.shiftleft(F.col("version").cast("bigint"), 32) + F.col("s.at")).alias("place"), "s.seed", "s.steps").checkpoint())
     elsewhere = ~(F.col("id").eqNullSafe(F.col("source_id")) & (version_of("place") == version_of("source_place")))
     pair = ["id", "version", "source_id", "source_version"]
-    matched = (seeds.join(first, "seed").where(elsewhere)
+    matched = (single.unionByName(with_source(runs)).where(elsewhere)
                .groupBy("id", version_of("place").alias("version"), "source_id", version_of("source_place").alias("source_version"))
-               .agg(F.collect_list(F.shiftleft(at("place"), 32) + at("source_place")).alias("matches"))
-               .where(F.size("matches") > 1))
-    chained = matched.select(*pair, F.explode(chains("matches")).alias("c")).select(
+               .agg(F.collect_list(F.struct((F.shiftleft(at("place"), 32) + at("source_place")).alias("match"), "steps", "source_steps")).alias("m"))
+               .where((F.size("m") > 1) | (F.get("m.steps", F.lit(0)) > 0)))
+    chained = matched.select(*pair, F.explode(chains("m.match", "m.steps", "m.source_steps")).alias("c")).select(
         *pair, *[F.get("c", i).alias(n) for i, n in enumerate(["first", "last", "source_first", "source_last", "more"])]).checkpoint()
 
     def around(start: str, end: str):

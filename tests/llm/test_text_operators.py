@@ -153,6 +153,14 @@ def test_passages_are_found_and_cut(spark):
     assert out == dict(enumerate(texts)) | {1: " ".join(prose(9, 30) + prose(10, 30))}
 
 
+def test_passages_with_parts_in_different_earlier_documents(spark):
+    shared = prose(20, 60)
+    texts = [" ".join(prose(30 + i, 40) + part + prose(40 + i, 40)) for i, part in enumerate(
+        [shared[:30], shared[30:], shared, shared])]
+    found = passages.repeated_passages(frame(spark, texts)).collect()
+    assert [(r.id, r.first_word, r.n_words, r.source_id, r.source_first_word) for r in found] == [(3, 40, 60, 2, 40)]
+
+
 @pytest.mark.parametrize("text", ["\\### a: </turn> ok", "\\", "</turn>\n### x: y", "", None])
 def test_chat_examples_read_back(spark, text):
     # A made-up conversation whose texts hold the template's own control strings.
