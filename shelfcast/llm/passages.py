@@ -1,13 +1,13 @@
 """Passages of a document that an earlier document already holds, found even if words were changed.
 
-Seeds are hashes of five words, the smallest of every sixteen neighbouring ones, so any 20 words two texts
+Seeds are hashes of five words, the smallest of every four neighbouring ones, so any 8 words two texts
 share give them a common seed. Each seed points to the document that holds it first. So does each run of
-two, four and eight seeds that are found in several documents, unless one document is the first to hold
-every seed of it: a passage whose parts stand in different earlier documents still finds one that holds
-them together. A document's seeds that point to one source are chained in order of both texts; a Fenwick tree finds the best predecessor of
-each in logarithmic time, with a cost for the words skipped. Chains are then aligned on the words of both
-texts: their ends are extended word by word and what lies between is compared by longest common
-subsequence.
+two to sixteen seeds that are found in several documents, unless one document is the first to hold every
+seed of it: a passage whose parts stand in different earlier documents still finds one that holds them
+together. A document's seeds that point to one source are chained in order of both texts; a Fenwick tree
+finds the best predecessor of each in logarithmic time, with a cost for the words skipped. Chains are then
+aligned on the words of both texts: their ends are extended word by word and what lies between is compared
+by longest common subsequence.
 
 No pairs within a group of copies are formed: everything refers to the first holder of its seeds or runs.
 """
@@ -29,8 +29,8 @@ from shelfcast.session import ensure_checkpoint_dir
 from shelfcast.sources.tables import read_table
 
 SEED_WORDS = 5
-SEED_WINDOW = 16
-RUNS = (2, 4, 8)
+SEED_WINDOW = 4
+RUNS = (2, 4, 8, 16)
 LEAST_WORDS = 50
 LEAST_IDENTITY = 0.7
 GAP_COST = 0.1
@@ -50,12 +50,12 @@ def pick_seeds(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
 
 
 def runs_of(at: np.ndarray, seed: np.ndarray, holder: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of runs of seeds, where each starts, and the steps from seed to seed, eight bits each.
+    """Hashes of runs of seeds, where each starts, and the steps between up to eight of its seeds, eight bits each.
 
     ``holder`` and ``there`` say which document holds a seed first, and where. Runs that this document holds
     in the same order are left out, as their seeds already lead to it; so are runs that repeat a seed.
     """
-    near = np.diff(at) < 256
+    near = np.diff(at) < 128
     apart = np.diff(there)
     together = (np.diff(holder) == 0) & (apart > 0) & (apart < 256)
     found = [(np.zeros(0, np.int64),) * 3]
@@ -66,7 +66,8 @@ def runs_of(at: np.ndarray, seed: np.ndarray, holder: np.ndarray, there: np.ndar
             return np.lib.stride_tricks.sliding_window_view(x, width)
         kept = np.flatnonzero(over(near, length - 1).all(axis=1) & ~over(together, length - 1).all(axis=1))
         kept = kept[(np.diff(np.sort(over(seed, length)[kept], axis=1), axis=1) != 0).all(axis=1)]
-        steps = (over(np.diff(at), length - 1)[kept] << np.arange(0, 8 * (length - 1), 8)).sum(axis=1)
+        steps = np.diff(over(at, length)[kept][:, ::max(length // 8, 1)], axis=1)
+        steps = (steps << np.arange(0, 8 * steps.shape[1], 8)).sum(axis=1)
         found.append((shingles(seed, length)[kept].view(np.int64), at[kept], steps))
     return tuple(np.concatenate(x) for x in zip(*found))
 
@@ -77,7 +78,7 @@ def pick_runs(at: pd.Series, seed: pd.Series, holder: pd.Series, there: pd.Serie
 
 
 def every_seed(matches: np.ndarray, steps: np.ndarray, source_steps: np.ndarray) -> np.ndarray:
-    """The matches of all seeds of matching runs, given those of their first seeds."""
+    """The matches of the seeds of matching runs, given those of their first seeds."""
     found = [matches]
     while len(matches):
         on = (steps & 255) > 0

@@ -153,10 +153,21 @@ def test_passages_are_found_and_cut(spark):
     assert out == dict(enumerate(texts)) | {1: " ".join(prose(9, 30) + prose(10, 30))}
 
 
-def test_passages_with_parts_in_different_earlier_documents(spark):
+def test_passages_are_found_with_every_seventh_word_changed(spark):
+    texts = []
+    for i in range(20):
+        shared = prose(100 + i, 76)
+        changed = [f"new{k}" if k % 7 == 6 else word for k, word in enumerate(shared)]
+        texts += [" ".join(prose(200 + i, 60) + shared + prose(300 + i, 60)), " ".join(prose(400 + i, 60) + changed + prose(500 + i, 60))]
+    found = {(r.id, r.source_id) for r in passages.repeated_passages(frame(spark, texts)).collect()}
+    assert found == {(i + 1, i) for i in range(0, 40, 2)}
+
+
+@pytest.mark.parametrize("overlap", [0, 30])
+def test_passages_with_parts_in_different_earlier_documents(spark, overlap):
     shared = prose(20, 60)
     texts = [" ".join(prose(30 + i, 40) + part + prose(40 + i, 40)) for i, part in enumerate(
-        [shared[:30], shared[30:], shared, shared])]
+        [shared[:30 + overlap // 2], shared[30 - overlap // 2:], shared, shared])]
     found = passages.repeated_passages(frame(spark, texts)).collect()
     assert [(r.id, r.first_word, r.n_words, r.source_id, r.source_first_word) for r in found] == [(3, 40, 60, 2, 40)]
 
