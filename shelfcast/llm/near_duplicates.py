@@ -8,8 +8,10 @@ their weighted shingles.
 
 Equal texts are one node, whatever number of documents carry them. Nodes that share a band of registers
 are candidates: in small buckets all pairs, in large ones everyone with the node that shares most bands
-with others (the likely original), so a bucket never costs the square of its size. Candidates are
-verified by the Jaccard similarity of their whole sets of shingles, and linked ones form classes.
+with others (the likely original), so a group of copies never costs the square of its size. Candidates are
+verified by the Jaccard similarity of their whole sets of shingles, and linked ones form classes. Where a
+large bucket then still holds several classes, its texts are compared across them if they share one of
+their rarest shingles, as any two that are similar enough do.
 """
 
 from __future__ import annotations
@@ -105,8 +107,8 @@ def pair_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([similarity(x, y) for x, y in zip(a, b)], dtype=float)
 
 
-def candidates(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` of nodes that share a band, from ``node`` and its ``keys``."""
+def candidates(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs ``a``, ``b`` of nodes that share a band, from ``node`` and its ``keys``; and the large buckets."""
     rows = sketches.select("node", F.explode("keys").alias("key"))
     shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
     crowd = rows.join(shared, "key").checkpoint()
@@ -118,7 +120,51 @@ def candidates(sketches: DataFrame) -> DataFrame:
     small = crowd.where(F.col("n") <= SMALL_BUCKET).select("key", "node")
     met = small.withColumnRenamed("node", "a").join(small.withColumnRenamed("node", "b"), "key").where("a < b").select("a", "b")
     return led.unionByName(met).where("a != b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), large.select("key", "node")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sets are similar enough."""
+    both = (pairs.join(sets.withColumnsRenamed({"node": "a", "held": "held_a"}), "a")
+            .join(sets.withColumnsRenamed({"node": "b", "held": "held_b"}), "b"))
+    return both.where(pair_similarity("held_a", "held_b") >= THRESHOLD).select("a", "b")
+
+
+def pairs_across_classes(large: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of nodes with different roots that may be similar, for all nodes of large buckets with several roots.
+
+    No similar pair is left out. With all shingles in one order, rarest first, two sets that have at least
+    n shingles in common share one even without the last n - 1 of each. At similarity t, n is at least t
+    times the larger set and 2t / (1 + t) times the smaller one.
+    """
+    rooted = large.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
+    nodes = rooted.join(mixed, "key").select("node", "root").distinct()
+    held = nodes.join(sets, "node").select("node", "root", F.size("held").alias("size"), F.explode("held").alias("shingle")).checkpoint()
+    several = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
+    ranked = (held.join(several, "shingle").groupBy("node", "root", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("s")))
+
+    def first(share: float):
+        """How many of the shared shingles come before the last n - 1; the others are rarer still."""
+        return F.greatest(F.size("s") - F.ceil(F.col("size") * share - 1e-6).cast("int") + 1, F.lit(0))
+
+    rare = ranked.select("node", "root", "size", first(2 * THRESHOLD / (1 + THRESHOLD)).alias("early"),
+                         F.posexplode(F.slice("s.shingle", F.lit(1), first(THRESHOLD))).alias("at", "shingle")).withColumn(
+        "early", F.col("at") < F.col("early")).drop("at")
+    rare = rare.checkpoint()
+    # Pairs within the root that most holders of a shingle have are never formed.
+    main = (rare.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+            .agg(F.max(F.struct("n", "root")).alias("most"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
+            .select("shingle", F.col("most.root").alias("main")))
+    marked = rare.join(main, "shingle").select("node", "root", "size", "early", "shingle", (F.col("root") != F.col("main")).alias("other")).checkpoint()
+    smaller = marked.where("early").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "size", "other")])
+    larger = marked.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "size", "other")])
+    met = smaller.where("other_a").join(larger, "shingle").unionByName(
+        smaller.where("NOT other_a").join(larger.where("other_b"), "shingle"))
+    return met.where((F.col("root_a") != F.col("root_b")) & (F.col("size_a") <= F.col("size_b"))
+                     & (F.col("size_a") >= F.col("size_b") * THRESHOLD - 1e-6)).select(
+        F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,15 +180,22 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.select(named(id_col).alias("id"), node.alias("node"), named(text_col).alias("text")).where("text IS NOT NULL")
     sketches = (texts.select("id", "node", band_keys(hashes).alias("keys")).groupBy("node")
                 .agg(F.min("id").alias("id"), F.first("keys").alias("keys")).checkpoint())
-    pairs = candidates(sketches).checkpoint()
+    pairs, large = candidates(sketches)
+    pairs = pairs.checkpoint()
     asked = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     chosen = asked.join(sketches.select("node", "id"), "node").withColumnsRenamed({"node": "chosen", "id": "chosen_id"})
     sets = (texts.join(chosen, (F.col("node") == F.col("chosen")) & F.col("id").eqNullSafe(F.col("chosen_id")))
             .select("node", shingle_set(hashes).alias("held")).groupBy("node").agg(F.first("held").alias("held"))).checkpoint()
-    both = (pairs.join(sets.withColumnsRenamed({"node": "a", "held": "held_a"}), "a")
-            .join(sets.withColumnsRenamed({"node": "b", "held": "held_b"}), "b"))
-    links = both.where(pair_similarity("held_a", "held_b") >= THRESHOLD).select("a", "b")
-    roots = components(links).withColumnRenamed("node", "member")
+    roots = components(similar_pairs(pairs, sets)).checkpoint()
+    more = similar_pairs(pairs_across_classes(large, roots, sets), sets).checkpoint()
+    if not more.isEmpty():
+        def root_of(end: str) -> DataFrame:
+            return roots.select(F.col("node").alias(end), F.col("root").alias(f"root_{end}"))
+        joined = components(more.join(root_of("a"), "a", "left").join(root_of("b"), "b", "left").select(
+            F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))).withColumnsRenamed({"node": "was", "root": "now"})
+        single = joined.join(roots, F.col("was") == F.col("node"), "left_anti").select(F.col("was").alias("node"), F.col("now").alias("root"))
+        roots = roots.join(joined, F.col("root") == F.col("was"), "left").select("node", F.coalesce("now", "root").alias("root")).unionByName(single)
+    roots = roots.withColumnRenamed("node", "member")
     rooted = sketches.join(roots, F.col("node") == F.col("member"), "left").select(
         "node", "id", F.coalesce("root", "node").alias("root"))
     least = rooted.groupBy("root").agg(F.min("id").alias("class_id"))

@@ -89,6 +89,17 @@ def test_near_duplicates_join_edited_copies_only(spark):
     assert near_duplicates.near_duplicate_classes(frame(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_near_duplicates_among_texts_with_the_same_long_footer(spark):
+    footer = prose(50, 270)
+    texts = [" ".join(prose(1000 + i, 40) + footer) for i in range(300)]
+    texts += [" ".join(prose(1000 + i, 40)[:15] + prose(2000 + i, 25) + footer) for i in range(100)]
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [(a, b) for b in range(len(sets)) for a in range(b) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    expected = {r.node: r.root for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
+    out = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()}
+    assert len(links) == 100 and out == {i: expected.get(i, i) for i in range(len(texts))}
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(5)
     elements = near_duplicates.mix(np.arange(1, 301, dtype=np.uint64))
