@@ -4,7 +4,8 @@ A text's shingles are five consecutive words, weighted by 1 plus the logarithm o
 arrivals of a Poisson process with its weight as rate, each to a random register; a register keeps the
 shingle that arrives first. A shingle stops once its next arrival is later than every register's, so the
 work hardly grows with the text. Two texts agree in a register with the probability Jaccard similarity of
-their weighted shingles.
+their weighted shingles. A text that repeats shingles gets a second signature with all weights 1, so texts
+that differ only in how often they repeat something meet too; for any other text both are the same.
 
 Equal texts are one node, whatever number of documents carry them. Nodes that share a band of registers
 are candidates: in small buckets all pairs, in large ones everyone with the node that shares most bands
@@ -75,16 +76,20 @@ def signature(elements: np.ndarray, weights: np.ndarray, registers: int) -> np.n
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def band_keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """One hash per band of the signature of each text, given its word hashes; none for a text without words."""
-    def keys(word_hashes: np.ndarray) -> np.ndarray:
-        if word_hashes is None or not len(word_hashes):
-            return np.zeros(0, dtype=np.int64)
-        elements, counts = np.unique(shingles(word_hashes), return_counts=True)
-        rows = signature(elements, 1 + np.log(counts), BANDS * ROWS).reshape(BANDS, ROWS)
+    """The distinct hashes of all bands of the signatures of each text, given its word hashes; none for a text without words."""
+    def bands(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        rows = signature(elements, weights, BANDS * ROWS).reshape(BANDS, ROWS)
         key = np.arange(BANDS, dtype=np.uint64)
         for column in rows.T:
             key = mix(key * _STEP + column)
         return key.view(np.int64)
+
+    def keys(word_hashes: np.ndarray) -> np.ndarray:
+        if word_hashes is None or not len(word_hashes):
+            return np.zeros(0, dtype=np.int64)
+        elements, counts = np.unique(shingles(word_hashes), return_counts=True)
+        plain = bands(elements, np.ones(len(elements)))
+        return plain if counts.max() == 1 else np.union1d(plain, bands(elements, 1 + np.log(counts)))
     for batch in batches:
         yield batch.map(keys)
 

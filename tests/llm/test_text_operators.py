@@ -100,6 +100,15 @@ def test_near_duplicates_among_texts_with_the_same_long_footer(spark):
     assert len(links) == 100 and out == {i: expected.get(i, i) for i in range(len(texts))}
 
 
+def test_near_duplicates_that_repeat_a_passage_more_often(spark):
+    texts = []
+    for i in range(40):
+        words = prose(3000 + i, 200)
+        texts += [" ".join(words), " ".join(words + words[-60:] * 100)]
+    out = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()}
+    assert out == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(5)
     elements = near_duplicates.mix(np.arange(1, 301, dtype=np.uint64))
