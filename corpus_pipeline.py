@@ -37,9 +37,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the lowest id of each near-duplicate class."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    return classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(*docs.columns)
+    """Keeps one document of each near-duplicate class, one with the lowest id."""
+    return near_duplicates.one_of_each_class(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -172,13 +172,8 @@ def pairs_across_classes(large: DataFrame, roots: DataFrame, sets: DataFrame) ->
         F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
-def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with ``class_id``, the smallest id among the documents it is linked with, directly or not.
-
-    Documents are linked if their texts are equal or their similarity is at least 0.8. Case and white
-    space do not count. A null text, or one without a word, is alike only to texts equal to it; null texts
-    are each alone. Rows with a null id get the smallest id of their class, if any has one.
-    """
+def rows_with_classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The packed rows with ``id``, ``node``, ``root`` (one for each class, null for a null text) and ``class_id``."""
     ensure_checkpoint_dir(docs.sparkSession)
     node = F.unhex(F.md5(named(text_col).cast("binary")))
     hashes = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
@@ -204,9 +199,33 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rooted = sketches.join(roots, F.col("node") == F.col("member"), "left").select(
         "node", "id", F.coalesce("root", "node").alias("root"))
     least = rooted.groupBy("root").agg(F.min("id").alias("class_id"))
-    classes = rooted.join(least, "root").select(F.col("node").alias("member"), "class_id").checkpoint()
+    classes = rooted.join(least, "root").select(F.col("node").alias("member"), "root", "class_id").checkpoint()
     rows = pack(docs, id=named(id_col), node=node).join(classes, F.col("node") == F.col("member"), "left")
-    return unpack(rows, docs.columns, {"class_id": F.when(F.col("member").isNull(), F.col("id")).otherwise(F.col("class_id"))})
+    return rows.withColumn("class_id", F.when(F.col("member").isNull(), F.col("id")).otherwise(F.col("class_id")))
+
+
+def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with ``class_id``, the smallest id among the documents it is linked with, directly or not.
+
+    Documents are linked if their texts are equal or their similarity is at least 0.8. Case and white
+    space do not count. A null text, or one without a word, is alike only to texts equal to it; null texts
+    are each alone. Rows with a null id get the smallest id of their class, if any has one.
+    """
+    return unpack(rows_with_classes(docs, id_col, text_col), docs.columns, {"class_id": F.col("class_id")})
+
+
+def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of each class: of those with its lowest id the one whose text, then whole row, hashes lowest.
+
+    Rows listed twice are one class, and so are copies without an id. Rows with a null text all stay.
+    """
+    rows = rows_with_classes(docs, id_col, text_col).where(F.col("id").eqNullSafe(F.col("class_id")))
+    # Rows without a class are told apart by a number of their own, as each is alone.
+    alone = F.when(F.col("root").isNull(), F.monotonically_increasing_id())
+    order = F.struct("node", F.xxhash64(*[F.col("row").getField(c) for c in docs.columns]))
+    kept = rows.select("root", alone.alias("alone"), "row", order.alias("order")).groupBy("root", "alone").agg(
+        F.min_by("row", "order").alias("row"))
+    return unpack(kept, docs.columns, {})
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfcast.llm import chat, language, line_dedup, near_duplicates, packing, passages, pieces, quality, search, sharding
 from shelfcast.llm.components import components
 
@@ -89,6 +90,15 @@ def test_near_duplicates_join_edited_copies_only(spark):
     assert near_duplicates.near_duplicate_classes(frame(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_one_document_of_each_class_is_kept(spark):
+    a, b, c, d = (prose(60 + i, 200) for i in range(4))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, b[:100] + ["new"] + b[101:]), (None, c), (None, c), (None, d), (3, d[:90]), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, t and " ".join(t)) for i, t in rows], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text and r.text.split()[0]) for r in kept) == {
+        (1, a[0]): 1, (3, b[0]): 1, (None, c[0]): 1, (None, d[0]): 1, (3, d[0]): 1, (None, None): 2}
+
+
 def test_near_duplicates_among_texts_with_the_same_long_footer(spark):
     footer = prose(50, 270)
     texts = [" ".join(prose(1000 + i, 40) + footer) for i in range(300)]
