@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.llm.near_duplicates import near_duplicate_classes
 from shelfcast.llm.rows import named, version
 from shelfcast.sources.tables import read_table
 
@@ -92,5 +93,6 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_CHARS, id_col: str
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """All documents packed into training sequences, near copies in different ones."""
+    docs = near_duplicate_classes(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    return pack_documents(docs, cluster=F.coalesce(F.col("class_id").cast("string"), F.col("text")))

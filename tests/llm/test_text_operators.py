@@ -80,6 +80,15 @@ def test_packing_holds_every_text_once_without_conflicts(spark):
     assert packing.best_fit([(6, 1, 0), (5, 2, 0), (4, 1, 0), (4, 0, 0)], 10) == [0, 1, 1, 0]
 
 
+def test_near_copies_are_packed_apart(spark, scratch):
+    base = prose(70, 200)
+    texts = [" ".join(base), " ".join(base[:100] + ["new"] + base[101:]), " ".join(prose(71, 200))]
+    frame(spark, texts).write.parquet(f"{scratch}/documents.parquet")
+    sequences = [set(r.doc_ids) for r in packing.packed_documents(spark, scratch).collect()]
+    assert sorted(i for s in sequences for i in s) == [0, 1, 2]
+    assert len(sequences) == 2 and not any({0, 1} <= s for s in sequences)
+
+
 def test_near_duplicates_join_edited_copies_only(spark):
     base = prose(1, 200)
     edited = base[:100] + ["new"] + base[101:]
