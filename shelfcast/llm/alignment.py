@@ -41,7 +41,7 @@ BYTE_PAIRS = "byte_bpe_50k.tiktoken"
 PIECES = "piece_bpe_32k.model"
 # How byte-pair ranks expect a text to be cut before merging.
 PRE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
 ENCODED_AT_ONCE = 4096
 CUT = re.compile(r"(?<=\S) (?=\S)")
 NO_TOKENS = np.zeros(0, dtype=np.int64)

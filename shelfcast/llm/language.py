@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,8 @@ DOCS_PER_LANGUAGE = 1000
 SAMPLE_PARTS = 64
 LEAST_COUNT = 3
 CACHED_WORDS = 300_000
-LETTERS = re.compile(r"[^\W\d_]+")
+WORDS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 
 
 class LanguageModel:
@@ -71,7 +73,9 @@ class Reader:
         return at
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        words = LETTERS.findall(text.lower()) if text else []
+        words = WORDS.findall(text.lower()) if text else []
+        if not all(map(str.isalpha, words)):  # signs such as ² or ½ count as parts of words there
+            words = LETTERS.findall(text.lower())
         if not words or not self.model.languages:
             return UNDETERMINED, 0.0
         if len(self.places) > CACHED_WORDS:
@@ -116,7 +120,8 @@ def identify(text: Column, model: LanguageModel) -> Column:
         reader = Reader(model)
         for batch in batches:
             yield pd.DataFrame([reader.predict(t) for t in batch], columns=["lang", "score"])
-    return languages(text)
+    # Marked so, Spark doesn't predict anew wherever the result is used, as in a filter.
+    return languages.asNondeterministic()(text)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -147,7 +147,7 @@ def groups_of(text, a, b):
     return groups
 
 
-@pytest.mark.parametrize("chunk_bytes", [60, 8_000_000])
+@pytest.mark.parametrize("chunk_bytes", [60, 4_000_000])
 def test_alignment_equals_a_walk_along_the_bytes(spark, monkeypatch, chunk_bytes):
     folder = os.environ["TOKENIZER_DIR"]
     files = [open(os.path.join(folder, name), "rb").read() for name in (alignment.BYTE_PAIRS, alignment.PIECES)]

@@ -174,12 +174,29 @@ def test_pieces_find_the_best_score_and_decode(spark):
 def test_languages_back_off_to_character_grams(spark):
     known = [(i, text, lang) for i, (text, lang) in enumerate([("the thing other than this", "en"), ("der schnee und schloss", "de")] * 5)]
     model = language.fit_languages(spark.createDataFrame(known, "doc_id bigint, text string, lang string"))
-    asked = spark.createDataFrame([(t,) for t in ["The this", "thother", "schnoss", "12 !", None, ""]], "text string")
+    asked = spark.createDataFrame([(t,) for t in ["The this", "thother", "schnoss", "12 !", None, "", "² ½ ①", "²schnee½"]], "text string")
     found = [tuple(r.f) for r in asked.select(language.identify(F.col("text"), model).alias("f")).collect()]
-    assert [f[0] for f in found] == ["en", "en", "de", "und", "und", "und"]
+    assert [f[0] for f in found] == ["en", "en", "de", "und", "und", "und", "und", "de"]
     assert all(0 <= f[1] <= 1 for f in found)
 
 
+def test_corpus_stages_cut_texts_and_predict_once(spark):
+    passage, lines = " ".join(prose(80, 60)), "\n".join(prose(81, 5))
+    texts = [passage, passage + " " + passage, lines, lines, lines + "\nlast", None, "", "12"]
+    docs = frame(spark, texts).drop("row", "id", "version").withColumn("n_chars", F.lit(0).cast("bigint"))
+    plans = {}
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        plans[name] = kept._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for plan in plans.values() for line in plan.splitlines() if "Filter" in line.split("(")[0]]
+    assert not any("regexp_extract_all" in line or "array_except" in line for line in filters)
+    assert plans["language"].count("ArrowEvalPython") == 1
+    out = corpus_pipeline.drop_near_duplicates(spark, corpus_pipeline.drop_repeated_lines(spark, docs, ""), "").collect()
+    assert {r.doc_id: (r.text, r.n_chars) for r in out} == {
+        0: (passage, len(passage)), 2: (lines, len(lines)), 4: ("last", 4), 5: (None, None), 7: ("12", 2)}
+
+
 def test_passages_are_found_and_cut(spark):
     shared = prose(6, 80)
     changed = shared[:40] + ["other"] + shared[41:]
