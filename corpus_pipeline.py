@@ -16,9 +16,16 @@ from shelfcast.sources.tables import read_table
 LEAST_LANGUAGE_SCORE = 0.5
 
 
-def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The documents that still have a text, with their new length."""
-    return docs.where(F.length("text") > 0).withColumn("n_chars", F.char_length("text").cast("bigint")).select(*columns)
+def _with_text(docs: DataFrame) -> DataFrame:
+    """The documents but for those whose text the stage before cut to nothing.
+
+    A filter in the stage that cuts the texts would be moved ahead of the cutting and repeat it for every word.
+    """
+    return docs.where(F.col("text").isNull() | (F.length("text") > 0))
+
+
+def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,23 +39,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts line passages that an earlier document holds; documents with nothing else go."""
-    return _with_text(line_dedup.drop_repeated_lines(docs), docs.columns)
+    """Cuts line passages that an earlier document holds; the next stage drops documents with nothing else."""
+    return _measured(line_dedup.drop_repeated_lines(docs), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each near-duplicate class, one with the lowest id."""
-    return near_duplicates.one_of_each_class(docs)
+    return near_duplicates.one_of_each_class(_with_text(docs))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages of 50 words or more that an earlier document holds; documents with nothing else go."""
-    return _with_text(passages.drop_repeated_passages(docs), docs.columns)
+    """Cuts passages of 50 words or more that an earlier document holds; the next stage drops documents with nothing else."""
+    return _measured(passages.drop_repeated_passages(docs), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Packs what is left into training sequences."""
-    return packing.pack_documents(docs)
+    return packing.pack_documents(_with_text(docs))
 
 
 STAGES = [
