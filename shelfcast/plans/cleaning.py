@@ -71,12 +71,12 @@ def clean_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  quarantine_dir: str | None = None) -> DataFrame:
     """The cleaned ledger ordered by (sale_ts, line_id).
 
-    With ``out_dir`` it is also written as headed CSV, one folder per store (replacing only
-    the stores present); with ``quarantine_dir`` the dropped lines are written beside it.
+    With ``out_dir`` it is also written as headed CSV, one folder per store, replacing that of every store
+    in the ledger, also where no line is left; with ``quarantine_dir`` the dropped lines are written beside it.
     """
     clean = cleaned(spark, data_dir)
     if out_dir is not None:
-        write_clean_ledger(clean, out_dir)
+        write_clean_ledger(clean, out_dir, stores=L.load_ledger(spark, data_dir))
     if quarantine_dir is not None:
         write_rejects(C.rejected_lines(L.load_ledger(spark, data_dir)), quarantine_dir)
     return clean.orderBy("sale_ts", "line_id")
@@ -170,7 +170,7 @@ def clean_ledger_files(spark: SparkSession, path: str, out_dir: str | None = Non
     raw = L.read_ledger_csv(spark, path, multi_line=multi_line, store=store)
     clean = C.clean_lines(raw)
     if out_dir is not None:
-        write_clean_ledger(clean, out_dir)
+        write_clean_ledger(clean, out_dir, stores=raw)
     if quarantine_dir is not None:
         write_rejects(C.rejected_lines(raw), quarantine_dir)
     return clean.orderBy("sale_ts", "line_id")

@@ -44,22 +44,38 @@ def _write_schema(spark: SparkSession, df: DataFrame, path: str) -> None:
         f"{path.rstrip('/')}/_schema")
 
 
-def write_clean_ledger(clean: DataFrame, path: str, partitions: int | None = None) -> None:
+def _times_as_text(df: DataFrame) -> DataFrame:
+    """As text, times keep their fractions of a second and whole seconds stay short."""
+    return df.withColumns({c: F.col(c).cast("string") for c, kind in df.dtypes if kind.startswith("timestamp")})
+
+
+def write_clean_ledger(clean: DataFrame, path: str, partitions: int | None = None, stores: DataFrame | None = None) -> None:
     """One headed CSV folder per store under ``path/store=<code>/``, rows by (sale_ts, line_id).
 
-    Only the stores present in ``clean`` are replaced (dynamic partition overwrite); part
-    files in name order hold the rows in order, since the data is range-partitioned by
-    (store, sale_ts, line_id) before the write.
+    Only the stores present in ``clean`` or ``stores`` are replaced (dynamic partition overwrite); one without lines
+    gets a file with headers alone. Part files in name order hold the rows in order, since the data is
+    range-partitioned by (store, sale_ts, line_id) before the write.
     """
     spark = clean.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    out = (clean.withColumn("store", F.col("store_code"))
-           .repartitionByRange(n, "store", "sale_ts", "line_id")
-           .sortWithinPartitions("store", "sale_ts", "line_id"))
-    # As text, times keep their fractions of a second and whole seconds stay short.
-    out = out.withColumns({c: F.col(c).cast("string") for c, kind in out.dtypes if kind.startswith("timestamp")})
+    out = _times_as_text(clean.withColumn("store", F.col("store_code"))
+                         .repartitionByRange(n, "store", "sale_ts", "line_id")
+                         .sortWithinPartitions("store", "sale_ts", "line_id"))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**CSV_WRITE_OPTIONS).partitionBy("store").csv(path))
+    if stores is not None:
+        escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+        empty = spark.createDataFrame([], out.drop("store").schema)
+        emptied = stores.select("store_code").distinct().join(clean.select("store_code"), "store_code", "left_anti")
+        for row in emptied.where("store_code != ''").toLocalIterator():
+            empty.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{path.rstrip('/')}/store={escape(row.store_code)}")
+
+
+def write_ordered_csv(df: DataFrame, order: list[str], columns: list[str], path: str) -> None:
+    """Headed CSV of ``columns`` with the rows by ``order``: part files in name order hold them in order."""
+    ranged = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
+    kept = ranged.select(*[F.col("`" + c.replace("`", "``") + "`") for c in columns])
+    _times_as_text(kept).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:

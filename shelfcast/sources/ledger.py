@@ -49,6 +49,16 @@ def read_raw_ledger(df: DataFrame) -> DataFrame:
     return df.select(*exprs)
 
 
+def _export_rows(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    return (spark.read.option("header", True).option("escape", '"')
+            .option("multiLine", multi_line).option("mode", "PERMISSIVE").csv(path))
+
+
+def read_export_headers(spark: SparkSession, path: str) -> list[str]:
+    """The headers of an export file, in its order."""
+    return _export_rows(spark, path, multi_line=True).columns
+
+
 def read_ledger_csv(spark: SparkSession, path: str, multi_line: bool = False, store: str | None = None) -> DataFrame:
     """A headed CSV ledger export in the raw ledger's columns, followed by any others it has, as text.
 
@@ -60,11 +70,11 @@ def read_ledger_csv(spark: SparkSession, path: str, multi_line: bool = False, st
     ``try_cast`` so unreadable numbers become null rather than failing the job. ``multi_line``
     allows quoted fields with line breaks, at the price of one task per file.
     """
-    raw = (spark.read.option("header", True).option("escape", '"')
-           .option("multiLine", multi_line).option("mode", "PERMISSIVE")
-           .csv(path))
+    raw = _export_rows(spark, path, multi_line)
+    absent = [f"{old} ({new})" for old, new in EXPORT_HEADERS.items() if not {old, new} & set(raw.columns)]
+    if absent:
+        raise SchemaError(f"ledger file {path}: missing required header(s) {', '.join(absent)}")
     raw = raw.withColumnsRenamed({old: new for old, new in EXPORT_HEADERS.items() if new not in raw.columns})
-    require_names(raw, CLEANING_REQUIRED, f"ledger file {path}")
     exprs = []
     for name, dtype in RAW_LEDGER_COLUMNS:
         if name == "store_code" and store is not None:
