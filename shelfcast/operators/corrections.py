@@ -22,17 +22,33 @@ VERSION_COLUMNS = ["store_code", "txn_num", "txn_line", "line_id", "export_file"
                    "sales_price", "amount"]
 
 
-def _latest(df: DataFrame, count: F.Column) -> DataFrame:
-    payload = [c for c in VERSION_COLUMNS if c not in TXN_KEY]
-    row = F.struct(*[F.col(c) for c in payload])
-    order = F.struct("exported_at", "line_id")
-    return (df.groupBy(*TXN_KEY).agg(F.max_by(row, order).alias("v"), count.alias("versions"))
-            .select(*TXN_KEY, *[F.col(f"v.{c}").alias(c) for c in payload], "versions"))
+def version_rows(ledger: DataFrame) -> DataFrame:
+    """Ledger rows as versions of their transaction lines, each with the ``line_ids`` it stands for."""
+    return ledger.select(*VERSION_COLUMNS, F.array("line_id").alias("line_ids"))
+
+
+def merge_versions(rows: DataFrame, by: list[str]) -> DataFrame:
+    """The latest of all versions that share the columns ``by``, with the line ids of all.
+
+    Merging a row again, or rows in another order, changes nothing.
+    """
+    payload = [c for c in VERSION_COLUMNS if c not in by]
+    ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list("line_ids"))))
+    return (rows.groupBy(*by).agg(F.max_by(F.struct(*payload), F.struct("exported_at", "line_id")).alias("v"), ids.alias("line_ids"))
+            .select(*by, *[F.col(f"v.{c}").alias(c) for c in payload], "line_ids"))
+
+
+def counted_versions(merged: DataFrame) -> DataFrame:
+    """Merged versions with ``versions``, the number of distinct line ids, in place of the ids."""
+    return merged.select(*VERSION_COLUMNS, F.size("line_ids").cast("bigint").alias("versions"))
 
 
 def latest_versions(ledger: DataFrame) -> DataFrame:
     """One row per transaction line: its latest version and the number of distinct line ids."""
-    return _latest(ledger.select(*VERSION_COLUMNS), F.count_distinct("line_id"))
+    payload = [c for c in VERSION_COLUMNS if c not in TXN_KEY]
+    return (ledger.groupBy(*TXN_KEY).agg(F.max_by(F.struct(*payload), F.struct("exported_at", "line_id")).alias("v"),
+                                         F.count_distinct("line_id").alias("versions"))
+            .select(*TXN_KEY, *[F.col(f"v.{c}").alias(c) for c in payload], "versions"))
 
 
 def restated_sales(ledger: DataFrame) -> DataFrame:
@@ -55,32 +71,3 @@ def restated_sales(ledger: DataFrame) -> DataFrame:
     return sides.where("kept").groupBy("store_code", "month_start", "product").agg(
         total("first", "qty").alias("first_qty"), total("latest", "qty").alias("latest_qty"),
         F.round(total("first", "amount"), 2).alias("first_amount"), F.round(total("latest", "amount"), 2).alias("latest_amount"))
-
-
-def version_log(ledger: DataFrame) -> DataFrame:
-    """The distinct (transaction line, line_id) pairs seen: what ``versions`` counts."""
-    return ledger.select(*TXN_KEY, "line_id").distinct()
-
-
-def upsert_versions(current: DataFrame | None, current_log: DataFrame | None,
-                    batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch into the current table and version log; returns both, updated.
-
-    Only the transaction lines the batch touches are re-aggregated; the rest of the table
-    passes through unchanged.
-    """
-    batch = batch.select(*VERSION_COLUMNS)
-    log = version_log(batch) if current_log is None else current_log.unionByName(version_log(batch)).distinct()
-    touched = batch.select(*TXN_KEY).distinct()
-    if current is None:
-        merged_rows = batch
-        untouched = None
-    else:
-        old = current.join(touched, TXN_KEY, "left_semi").select(*VERSION_COLUMNS)
-        untouched = current.join(touched, TXN_KEY, "left_anti")
-        merged_rows = old.unionByName(batch)
-    counts = (log.join(touched, TXN_KEY, "left_semi").groupBy(*TXN_KEY)
-              .agg(F.count(F.lit(1)).alias("versions")))
-    merged = (_latest(merged_rows, F.lit(0)).drop("versions").join(counts, TXN_KEY))
-    table = merged if untouched is None else untouched.select(*merged.columns).unionByName(merged)
-    return table, log

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.codes import known_code as known_code_expr
 from shelfcast.functions.dates import parse_sale_ts
 from shelfcast.operators import cleaning as C
-from shelfcast.operators.corrections import latest_versions, upsert_versions
+from shelfcast.operators.corrections import TXN_KEY, counted_versions, latest_versions, merge_versions, version_rows
 from shelfcast.operators.ordering import number_within
 from shelfcast.operators.quality import quality_report
 from shelfcast.schema import RAW_LEDGER_NAMES
 from shelfcast.sources import ledger as L
 from shelfcast.sources.files import write_clean_ledger, write_rejects
+from shelfcast.sources.versioned import VersionedTable
 
 
 def read_raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,53 +112,20 @@ def ledger_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_report(L.load_ledger(spark, data_dir))
 
 
-def _versions(spark: SparkSession, table_dir: str, complete_only: bool = True) -> list[int]:
-    """Versions under ``table_dir`` (by default only those with both parts committed), oldest first."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not name.startswith("version="):
-            continue
-        base = status.getPath()
-        parts_done = all(fs.exists(jvm.org.apache.hadoop.fs.Path(base, f"{part}/_SUCCESS"))
-                         for part in ("table", "log"))
-        if parts_done or not complete_only:
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
 def read_corrected_ledger(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest complete version of a corrections table, or None when there is none yet."""
-    versions = _versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={versions[-1]:08d}/table")
+    """The newest version of a corrections table, or None when there is none yet."""
+    merged = VersionedTable(spark, table_dir).read()
+    return None if merged is None else counted_versions(merged)
 
 
-def upsert_ledger_corrections(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
+def upsert_ledger_corrections(spark: SparkSession, batch: DataFrame, table_dir: str, buckets: int = 32) -> DataFrame | None:
     """Upserts ledger rows into the table at ``table_dir`` keyed on the transaction line.
 
-    Each call writes a new version (table and version log) beside the old ones and readers
-    take the newest complete one, so a failed write leaves the table as it was. An older or
+    Only the buckets of the batch's lines are rewritten, and readers see the old table until all are. An older or
     repeated version changes nothing but, for a new line id, the version count.
     """
-    versions = _versions(spark, table_dir)
-    base = table_dir.rstrip("/")
-    current = log = None
-    if versions:
-        last = f"{base}/version={versions[-1]:08d}"
-        current, log = spark.read.parquet(f"{last}/table"), spark.read.parquet(f"{last}/log")
-    table, new_log = upsert_versions(current, log, batch)
-    taken = _versions(spark, table_dir, complete_only=False)
-    nxt = f"{base}/version={(taken[-1] + 1 if taken else 1):08d}"
-    new_log.write.parquet(f"{nxt}/log")
-    table.write.parquet(f"{nxt}/table")
-    return spark.read.parquet(f"{nxt}/table")
+    VersionedTable(spark, table_dir, buckets).upsert(version_rows(batch), TXN_KEY, merge_versions)
+    return read_corrected_ledger(spark, table_dir)
 
 
 def clean_ledger_files(spark: SparkSession, path: str, out_dir: str | None = None,

@@ -4,9 +4,8 @@ Exports land as Parquet files in a folder; each job reads them with the file str
 applies the batch job's rules and keeps its output table current. Progress lives in a
 checkpoint folder, so a stopped job resumes where it stopped: the file source replays only
 uncommitted files, repeated line ids are removed by a streaming deduplication whose state is
-checkpointed with the rest, and every sink is either the exactly-once file sink or a
-foreachBatch that overwrites a whole result for its epoch (so a replayed epoch rewrites the
-same table).
+checkpointed with the rest, and every sink is either the exactly-once file sink or a versioned
+table, which readers see whole before and after a batch, and which a repeated batch leaves as it was.
 
 All jobs run with ``trigger(availableNow=True)``: they process what has arrived, in
 ``max_files_per_trigger``-sized batches, and stop; a scheduler starts them again later.
@@ -14,14 +13,17 @@ All jobs run with ``trigger(availableNow=True)``: they process what has arrived,
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import NO_CODE
 from shelfcast.operators import cleaning as C
 from shelfcast.operators import ranking as R
-from shelfcast.operators.corrections import TXN_KEY, VERSION_COLUMNS
+from shelfcast.operators.corrections import TXN_KEY, counted_versions, merge_versions, version_rows
 from shelfcast.schema import CLEAN_LEDGER_NAMES, RAW_LEDGER_SCHEMA
+from shelfcast.sources.versioned import VersionedTable
 
 
 def ledger_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -42,9 +44,14 @@ def _run(writer, checkpoint_dir: str) -> None:
         raise query.exception()
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _replacing(table: VersionedTable, derive: Callable[[DataFrame], DataFrame] = lambda state: state):
+    """Writes what ``derive`` makes of each batch's whole state as the table's next version."""
+    def write(state: DataFrame, epoch_id: int) -> None:
+        state.persist()
+        try:
+            table.replace(derive(state))
+        finally:
+            state.unpersist()
     return write
 
 
@@ -68,14 +75,15 @@ def product_totals_stream(spark: SparkSession, landing_dir: str, out_dir: str, c
     cleaned = _clean_once(ledger_stream(spark, landing_dir, max_files_per_trigger))
     totals = (cleaned.where(F.col("product") != NO_CODE).groupBy("store_code", "product")
               .agg(F.sum("qty").alias("total_qty"), F.count(F.lit(1)).alias("lines")))
-    _run(totals.writeStream.outputMode("complete").foreachBatch(_overwrite(out_dir)), checkpoint_dir)
-    return spark.read.parquet(out_dir)
+    table = VersionedTable(spark, out_dir)
+    _run(totals.writeStream.outputMode("complete").foreachBatch(_replacing(table)), checkpoint_dir)
+    return table.read()
 
 
 def _active_from_last_sales(last: DataFrame, weeks: int = 4) -> DataFrame:
     anchors = last.groupBy("store_code").agg(F.max("last_sale_ts").alias("anchor_ts"))
     cutoff = F.col("anchor_ts") - F.expr(f"INTERVAL {7 * int(weeks)} DAYS")
-    return (last.where(F.col("product") != NO_CODE).join(F.broadcast(anchors), "store_code")
+    return (last.where(F.col("product") != NO_CODE).join(anchors, "store_code")
             .where(F.col("last_sale_ts") >= cutoff).select("store_code", "product", "last_sale_ts"))
 
 
@@ -89,18 +97,15 @@ def active_products_stream(spark: SparkSession, landing_dir: str, out_dir: str,
     """
     cleaned = _clean_once(ledger_stream(spark, landing_dir, max_files_per_trigger))
     last = cleaned.groupBy("store_code", "product").agg(F.max("sale_ts").alias("last_sale_ts"))
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        _active_from_last_sales(batch).write.mode("overwrite").parquet(out_dir)
-
-    _run(last.writeStream.outputMode("complete").foreachBatch(write), checkpoint_dir)
-    return spark.read.parquet(out_dir)
+    table = VersionedTable(spark, out_dir)
+    _run(last.writeStream.outputMode("complete").foreachBatch(_replacing(table, _active_from_last_sales)), checkpoint_dir)
+    return table.read()
 
 
 def _top_from_daily(daily: DataFrame, k: int = 10, months: int = 6) -> DataFrame:
     anchors = daily.groupBy("store_code").agg(F.max("sale_ts").alias("anchor_ts"))
     cutoff = F.col("anchor_ts") - F.expr(f"INTERVAL {int(months)} MONTHS")
-    window = daily.join(F.broadcast(anchors), "store_code").where(F.col("sale_ts") >= cutoff)
+    window = daily.join(anchors, "store_code").where(F.col("sale_ts") >= cutoff)
     totals = (window.where(F.col("product") != NO_CODE).groupBy("store_code", "product")
               .agg(F.sum("qty").alias("total_qty")))
     top = R.top_k(totals, k).select("store_code", "product", "total_qty")
@@ -119,31 +124,23 @@ def top_products_stream(spark: SparkSession, landing_dir: str, out_dir: str, che
     cleaned = _clean_once(ledger_stream(spark, landing_dir, max_files_per_trigger))
     daily = (cleaned.groupBy("store_code", "product", "memo", "sale_ts")
              .agg(F.sum("qty").alias("qty")))
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        _top_from_daily(batch, k, months).write.mode("overwrite").parquet(out_dir)
-
-    _run(daily.writeStream.outputMode("complete").foreachBatch(write), checkpoint_dir)
-    return spark.read.parquet(out_dir)
+    table = VersionedTable(spark, out_dir)
+    _run(daily.writeStream.outputMode("complete").foreachBatch(
+        _replacing(table, lambda state: _top_from_daily(state, k, months))), checkpoint_dir)
+    return table.read()
 
 
 def ledger_versions_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                           max_files_per_trigger: int = 1) -> DataFrame:
+                           max_files_per_trigger: int = 1, buckets: int = 32) -> DataFrame:
     """Upserts every transaction line to its latest exported version, counting distinct versions.
 
-    Repeated rows are removed by line id first, so ``versions`` counts distinct line ids;
-    the latest version is a max-by over (exported_at, line_id), so late or replayed older
-    versions never replace a newer one.
+    The table itself is the only state: each batch is merged into the buckets that its transaction lines fall in,
+    and the rest of the table isn't read. Late or repeated rows never replace a newer version.
     """
-    raw = ledger_stream(spark, landing_dir, max_files_per_trigger).dropDuplicates(["line_id"])
-    payload = [c for c in VERSION_COLUMNS if c not in TXN_KEY]
-    latest = raw.groupBy(*TXN_KEY).agg(
-        F.max_by(F.struct(*payload), F.struct("exported_at", "line_id")).alias("v"),
-        F.count(F.lit(1)).alias("versions"))
+    table = VersionedTable(spark, out_dir, buckets)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        (batch.select(*TXN_KEY, *[F.col(f"v.{c}").alias(c) for c in payload], "versions")
-         .write.mode("overwrite").parquet(out_dir))
+        table.upsert(version_rows(batch), TXN_KEY, merge_versions)
 
-    _run(latest.writeStream.outputMode("complete").foreachBatch(write), checkpoint_dir)
-    return spark.read.parquet(out_dir)
+    _run(ledger_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(write), checkpoint_dir)
+    return counted_versions(table.read())

@@ -4,8 +4,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.corrections import latest_versions, upsert_versions
+from shelfcast.operators.corrections import TXN_KEY, counted_versions, latest_versions, merge_versions, version_rows
 from shelfcast.sources.files import ForecastFileMissing, read_forecast, write_clean_ledger, write_forecast
+from shelfcast.sources.versioned import VersionedTable
 from shelfcast.sources.ledger import load_ledger
 from shelfcast.schema import FORECAST_SCHEMA
 from shelfcast.streaming import ledger_stream as S
@@ -71,11 +72,40 @@ def test_upsert_is_idempotent_and_order_free(spark, small_dir):
     ledger = load_ledger(spark, small_dir)
     want = _rows(latest_versions(ledger))
     parts = ledger.randomSplit([0.5, 0.3, 0.2], seed=7)
-    table, log = None, None
+    table = version_rows(ledger.limit(0))
     for part in [parts[2], parts[0], parts[1], parts[0]]:
-        table, log = upsert_versions(table, log, part)
-        table, log = table.checkpoint(), log.checkpoint()
-    assert _rows(table.select(*latest_versions(ledger).columns)) == want
+        table = merge_versions(table.unionByName(version_rows(part)), TXN_KEY).checkpoint()
+    assert _rows(counted_versions(table).select(*latest_versions(ledger).columns)) == want
+
+
+def test_a_small_batch_leaves_other_buckets_alone(spark, small_dir, scratch):
+    ledger = load_ledger(spark, small_dir)
+    table = VersionedTable(spark, scratch, buckets=8)
+    table.upsert(version_rows(ledger), TXN_KEY, merge_versions)
+    before = table._parts()
+    line = ledger.orderBy("line_id").limit(1)
+    newer = line.withColumns({"line_id": F.lit(-1).cast("bigint"), "exported_at": F.col("exported_at") + F.expr("INTERVAL 900 DAYS")})
+    table.upsert(version_rows(newer), TXN_KEY, merge_versions)
+    after = table._parts()
+    assert len(before) == 9 and sum(before[n] != after[n] for n in before) == 1
+    assert _rows(counted_versions(table.read())) == _rows(counted_versions(merge_versions(version_rows(ledger.unionByName(newer)), TXN_KEY)))
+    assert _rows(counted_versions(table.read(1)).select(*latest_versions(ledger).columns)) == _rows(latest_versions(ledger))
+
+
+def test_a_write_that_dies_leaves_the_old_version(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    table = VersionedTable(spark, scratch, buckets=2)
+
+    def first(met, by):
+        return met.groupBy(*by).agg(F.min("v").alias("v"))
+
+    table.upsert(rows, ["k"], first)
+    dies = rows.withColumn("v", F.when(F.col("k") == 1, "0").otherwise(F.raise_error(F.lit("lost")).cast("string")))
+    with pytest.raises(Exception, match="lost"):
+        table.upsert(dies, ["k"], first)
+    assert table.versions() == [1] and _rows(table.read()) == [(1, "a"), (2, "b")]
+    table.upsert(rows.limit(0), ["k"], first)
+    assert table.versions() == [1] and VersionedTable(spark, scratch + "/none").read() is None
 
 
 def _landing(spark, data_dir, scratch, batches=4):
