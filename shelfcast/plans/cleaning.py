@@ -21,13 +21,15 @@ def read_raw_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.read_raw_ledger(L.load_ledger(spark, data_dir))
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.distinct_lines(L.load_ledger(spark, data_dir))
+def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each ledger line once, in ``columns`` (default: all), which are all that is read and shuffled."""
+    lines = L.load_ledger(spark, data_dir)
+    return C.distinct_lines(lines.select(*columns) if columns else lines)
 
 
 def parse_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct line's typed date and its parsed ``sale_ts`` (null when not a valid date)."""
-    return _lines(spark, data_dir).select("line_id", "date_text",
+    return _lines(spark, data_dir, "line_id", "date_text").select("line_id", "date_text",
                                           parse_sale_ts("date_text").alias("sale_ts"))
 
 
@@ -44,12 +46,12 @@ def drop_undated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_known_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _lines(spark, data_dir).select("line_id", "item",
+    return _lines(spark, data_dir, "line_id", "item").select("line_id", "item",
                                           known_code_expr("item").alias("known_code"))
 
 
 def extract_product_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.with_product(_lines(spark, data_dir)).select("line_id", "item", "product")
+    return C.with_product(_lines(spark, data_dir, "line_id", "item")).select("line_id", "item", "product")
 
 
 def cleaned(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:

@@ -39,6 +39,9 @@ CASES = {
     "products_bought_together": (insight.products_bought_together, insight_sql.PRODUCTS_BOUGHT_TOGETHER),
     "restated_sales": (insight.restated_sales, insight_sql.RESTATED_SALES),
     "replay_requests": (insight.replay_requests, insight_sql.REPLAY_REQUESTS),
+    "audit_date_order": (insight.audit_date_order, insight_sql.AUDIT_DATE_ORDER),
+    "suspected_stockouts": (insight.suspected_stockouts, insight_sql.SUSPECTED_STOCKOUTS),
+    "assortment_gaps": (insight.assortment_gaps, insight_sql.ASSORTMENT_GAPS),
     "active_products": (features.active_products, features_sql.ACTIVE_PRODUCTS),
     "active_history": (features.active_history, features_sql.ACTIVE_HISTORY),
     "active_row_count": (features.active_row_count, features_sql.ACTIVE_ROW_COUNT),
