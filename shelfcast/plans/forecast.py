@@ -164,18 +164,7 @@ def evaluate_quantity_regressor(spark: SparkSession, data_dir: str) -> DataFrame
     """Per store: the regressor's RMSE and MAE on held-out candidates, and a mean baseline's RMSE."""
     fitted = FittedForecast(product_inputs(spark, data_dir))
     cands = M.with_split(FC.filter_candidates(fitted.scored))
-    parts = []
-    for store, m in sorted(fitted.models.items()):
-        if m.regressor is None:
-            continue
-        parts.append(m.regressor.transform(M.assemble(cands.where(F.col("store_code") == store)))
-                     .drop("features"))
-    if not parts:
-        return spark.createDataFrame([], "store_code string, test_lines bigint, rmse double, "
-                                         "mae double, baseline_rmse double")
-    predicted = parts[0]
-    for p in parts[1:]:
-        predicted = predicted.unionByName(p)
+    predicted = M.quantity_estimator(fitted.models)(cands).withColumnRenamed("raw_qty", "prediction")
     means = spark.createDataFrame(
         [(s, float(m.train_mean_qty)) for s, m in fitted.models.items() if m.regressor is not None],
         "store_code string, train_mean_qty double")
