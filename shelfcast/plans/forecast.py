@@ -12,7 +12,8 @@ from shelfcast.operators import models as M
 from shelfcast.operators import serving as S
 from shelfcast.operators.features import encode_products
 from shelfcast.operators.sizing import measured
-from shelfcast.plans.features import ForecastInputs, product_inputs, sku_inputs
+from shelfcast.plans.cleaning import analysis_ledger
+from shelfcast.plans.features import ForecastInputs, inputs_from_ledger, product_inputs, sku_inputs
 from shelfcast.session import stage_by_store
 from shelfcast.sources.files import write_forecast
 from shelfcast.sources.tables import read_table
@@ -137,14 +138,15 @@ def forecast_store(spark: SparkSession, data_dir: str, model_dir: str | None = N
                    fitted: FittedForecast | None = None) -> DataFrame:
     """Every forecast request served from its store's models, on the request's Mondays.
 
-    Each store's models are fitted once (or loaded from ``model_dir``, or passed in already
-    fitted) and every Monday any request asks of it is forecast once; requests share the rows.
+    Each store that a request asks for has its models fitted once (or loaded from ``model_dir``, or passed in
+    already fitted) and every Monday any request asks of it is forecast once; requests share the rows.
     """
     requests = read_table(spark, data_dir, "forecast_requests")
     stores = read_table(spark, data_dir, "stores")
     wanted = S.request_mondays(requests, stores).persist(StorageLevel.MEMORY_AND_DISK)
     if fitted is None:
-        inputs = product_inputs(spark, data_dir)
+        asked = measured(wanted.select("store_code").distinct())
+        inputs = inputs_from_ledger(analysis_ledger(spark, data_dir).join(asked, "store_code", "left_semi"))
         fitted = (FittedForecast.from_saved(inputs, model_dir) if model_dir is not None
                   else FittedForecast(inputs))
     forecast = fitted.forecast(S.store_calendar(wanted))
@@ -183,8 +185,6 @@ def forecast_backtest(spark: SparkSession, data_dir: str, weeks: int = FORECAST_
     """
     from shelfcast.operators.features import keyed_lines
     from shelfcast.operators.ranking import store_anchors, with_anchor
-    from shelfcast.plans.cleaning import analysis_ledger
-    from shelfcast.plans.features import inputs_from_ledger
 
     clean = analysis_ledger(spark, data_dir)
     anchors = store_anchors(clean)
