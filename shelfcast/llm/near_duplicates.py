@@ -21,11 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.llm.rows import named, pack, unpack, words
+from shelfcast.llm.rows import named, unpack, words
 from shelfcast.operators.components import components
 from shelfcast.session import ensure_checkpoint_dir
 from shelfcast.sources.tables import read_table
@@ -35,6 +35,8 @@ THRESHOLD = 0.8
 BANDS = 24
 ROWS = 6
 SMALL_BUCKET = 12
+PARITY_WORDS = 8
+SIGNED_WORDS = 1 << 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -56,42 +58,63 @@ def shingles(word_hashes: np.ndarray, width: int = SHINGLE) -> np.ndarray:
     return mix(out)
 
 
-def signature(elements: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
-    """The element that reaches each register first."""
-    first = np.full(registers, np.inf)
-    winner = np.zeros(registers, dtype=np.uint64)
+def signature(elements: np.ndarray, weights: np.ndarray, registers: int, owner: np.ndarray | int = 0, texts: int = 1) -> np.ndarray:
+    """The element that reaches each register first, for each of ``texts`` in turn; ``owner`` says whose an element is."""
+    first = np.full(texts * registers, np.inf)
+    winner = np.zeros(texts * registers, dtype=np.uint64)
+    owner = np.broadcast_to(owner, len(elements))
     draw, arrival = elements, np.zeros(len(elements))
     while len(elements):
         draw = mix(draw + _STEP)
         arrival = arrival - np.log(((draw >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53) / weights
-        register = (mix(draw ^ _STEP) % np.uint64(registers)).astype(np.int64)
+        register = (mix(draw ^ _STEP) % np.uint64(registers)).astype(np.int64) + owner * registers
         better = np.flatnonzero(arrival < first[register])
-        better = better[np.argsort(-arrival[better], kind="stable")]  # the earliest is written last
-        first[register[better]] = arrival[better]
+        np.minimum.at(first, register[better], arrival[better])
+        better = better[arrival[better] == first[register[better]]]
         winner[register[better]] = elements[better]
-        going = arrival < first.max()
-        elements, weights, draw, arrival = elements[going], weights[going], draw[going], arrival[going]
+        going = arrival < first.reshape(texts, registers).max(axis=1)[owner]
+        elements, weights, owner, draw, arrival = (x[going] for x in (elements, weights, owner, draw, arrival))
     return winner
 
 
+def bands(sets: list[np.ndarray], weights: list[np.ndarray]) -> np.ndarray:
+    """The hashes of all bands, one row for each set of weighted elements."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    rows = signature(np.concatenate(sets), np.concatenate(weights), BANDS * ROWS, owner, len(sets)).reshape(-1, BANDS, ROWS)
+    key = np.arange(BANDS, dtype=np.uint64)
+    for i in range(ROWS):
+        key = mix(key * _STEP + rows[:, :, i])
+    return key.view(np.int64)
+
+
+def keys_of(texts: list[np.ndarray]) -> list[np.ndarray]:
+    """The distinct band hashes of each text, given its word hashes."""
+    counted = [np.unique(shingles(t), return_counts=True) for t in texts]
+    keys = list(bands([e for e, _ in counted], [np.ones(len(e)) for e, _ in counted]))
+    again = [i for i, (_, n) in enumerate(counted) if n.max() > 1]
+    if again:
+        weighted = bands([counted[i][0] for i in again], [1 + np.log(counted[i][1]) for i in again])
+        for i, more in zip(again, weighted):
+            keys[i] = np.union1d(keys[i], more)
+    return keys
+
+
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def band_keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """The distinct hashes of all bands of the signatures of each text, given its word hashes; none for a text without words."""
-    def bands(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        rows = signature(elements, weights, BANDS * ROWS).reshape(BANDS, ROWS)
-        key = np.arange(BANDS, dtype=np.uint64)
-        for column in rows.T:
-            key = mix(key * _STEP + column)
-        return key.view(np.int64)
-
-    def keys(word_hashes: np.ndarray) -> np.ndarray:
-        if word_hashes is None or not len(word_hashes):
-            return np.zeros(0, dtype=np.int64)
-        elements, counts = np.unique(shingles(word_hashes), return_counts=True)
-        plain = bands(elements, np.ones(len(elements)))
-        return plain if counts.max() == 1 else np.union1d(plain, bands(elements, 1 + np.log(counts)))
     for batch in batches:
-        yield batch.map(keys)
+        out = pd.Series([np.zeros(0, dtype=np.int64)] * len(batch), dtype=object)
+        waiting, n_words = [], 0
+        for i, text in enumerate(batch):
+            if text is not None and len(text):
+                waiting.append(i)
+                n_words += len(text)
+            # Many short texts are signed together, as each step costs about the same for one as for all of them.
+            if waiting and (n_words >= SIGNED_WORDS or i == len(batch) - 1):
+                for at, keys in zip(waiting, keys_of([batch.iat[j] for j in waiting])):
+                    out.iat[at] = keys
+                waiting, n_words = [], 0
+        yield out
 
 
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
@@ -101,6 +124,17 @@ def shingle_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield batch.map(lambda w: np.unique((shingles(w) >> np.uint64(32)).astype(np.uint32).view(np.int32)))
 
 
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def parities(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """512 bits, each telling whether an odd number of the set's hashes falls on it.
+
+    Two sets differ in at least as many hashes as their bits do.
+    """
+    n = 64 * PARITY_WORDS
+    for batch in batches:
+        yield batch.map(lambda held: np.packbits(np.bincount(held & (n - 1), minlength=n).astype(np.uint8) & 1).view(np.int64))
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Jaccard similarity of two sets of distinct hashes."""
     shared = len(np.intersect1d(a, b, assume_unique=True))
@@ -140,12 +174,15 @@ def pairs_across_classes(large: DataFrame, roots: DataFrame, sets: DataFrame) ->
 
     No similar pair is left out. With all shingles in one order, rarest first, two sets that have at least
     n shingles in common share one even without the last n - 1 of each. At similarity t, n is at least t
-    times the larger set and 2t / (1 + t) times the smaller one.
+    times the larger set and 2t / (1 + t) times the smaller one. Where two sets meet, what follows in both
+    must still hold n shingles, and they may differ in at most (1 - t) / (1 + t) times the sum of their sizes.
+    The join itself tests this on 512 bits a set, so it returns little more than the pairs that are similar.
     """
     rooted = large.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
-    nodes = rooted.join(mixed, "key").select("node", "root").distinct()
-    held = nodes.join(sets, "node").select("node", "root", F.size("held").alias("size"), F.explode("held").alias("shingle")).checkpoint()
+    nodes = rooted.join(mixed, "key").select("node", "root").distinct().join(sets, "node").checkpoint()
+    bits = nodes.select("node", parities("held").alias("bits"))
+    held = nodes.select("node", "root", F.size("held").alias("size"), F.explode("held").alias("shingle")).checkpoint()
     several = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").checkpoint()
     ranked = (held.join(several, "shingle").groupBy("node", "root", "size")
               .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("s")))
@@ -155,27 +192,37 @@ def pairs_across_classes(large: DataFrame, roots: DataFrame, sets: DataFrame) ->
         return F.greatest(F.size("s") - F.ceil(F.col("size") * share - 1e-6).cast("int") + 1, F.lit(0))
 
     rare = ranked.select("node", "root", "size", first(2 * THRESHOLD / (1 + THRESHOLD)).alias("early"),
-                         F.posexplode(F.slice("s.shingle", F.lit(1), first(THRESHOLD))).alias("at", "shingle")).withColumn(
-        "early", F.col("at") < F.col("early")).drop("at")
-    rare = rare.checkpoint()
+                         F.size("s").alias("shared"), F.posexplode(F.slice("s.shingle", F.lit(1), first(THRESHOLD))).alias("at", "shingle"))
+    rare = rare.select("node", "root", "size", "shingle", (F.col("at") < F.col("early")).alias("early"),
+                       (F.col("shared") - F.col("at")).alias("left")).join(bits, "node").checkpoint()
     # Pairs within the root that most holders of a shingle have are never formed.
     main = (rare.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
             .agg(F.max(F.struct("n", "root")).alias("most"), F.count(F.lit(1)).alias("roots")).where("roots > 1")
             .select("shingle", F.col("most.root").alias("main")))
-    marked = rare.join(main, "shingle").select("node", "root", "size", "early", "shingle", (F.col("root") != F.col("main")).alias("other")).checkpoint()
-    smaller = marked.where("early").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "root", "size", "other")])
-    larger = marked.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "root", "size", "other")])
+    marked = rare.join(main, "shingle").withColumn("other", F.col("root") != F.col("main")).drop("main").checkpoint()
+    kept = ("node", "root", "size", "left", "bits", "other")
+    smaller = marked.where("early").select("shingle", *[F.col(c).alias(f"{c}_a") for c in kept])
+    larger = marked.select("shingle", *[F.col(c).alias(f"{c}_b") for c in kept])
     met = smaller.where("other_a").join(larger, "shingle").unionByName(
         smaller.where("NOT other_a").join(larger.where("other_b"), "shingle"))
+    both = F.col("size_a") + F.col("size_b")
+    apart = sum((F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(PARITY_WORDS)), F.lit(0))
     return met.where((F.col("root_a") != F.col("root_b")) & (F.col("size_a") <= F.col("size_b"))
-                     & (F.col("size_a") >= F.col("size_b") * THRESHOLD - 1e-6)).select(
+                     & (F.col("size_a") >= F.col("size_b") * THRESHOLD - 1e-6)
+                     & (F.least("left_a", "left_b") >= both * (THRESHOLD / (1 + THRESHOLD)) - 1e-6)
+                     & (apart <= both * ((1 - THRESHOLD) / (1 + THRESHOLD)) + 1e-6)).select(
         F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
-def rows_with_classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The packed rows with ``id``, ``node``, ``root`` (one for each class, null for a null text) and ``class_id``."""
+def text_node(text: Column) -> Column:
+    """What stands for a text here: equal texts are one node."""
+    return F.unhex(F.md5(text.cast("binary")))
+
+
+def text_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """For each text ``member`` (see ``text_node``) its class: ``root``, one of its members, and ``class_id``, its lowest id."""
     ensure_checkpoint_dir(docs.sparkSession)
-    node = F.unhex(F.md5(named(text_col).cast("binary")))
+    node = text_node(named(text_col))
     hashes = F.transform(words(F.col("text")), lambda w: F.xxhash64(w))
     texts = docs.select(named(id_col).alias("id"), node.alias("node"), named(text_col).alias("text")).where("text IS NOT NULL")
     sketches = (texts.select("id", "node", band_keys(hashes).alias("keys")).groupBy("node")
@@ -199,8 +246,17 @@ def rows_with_classes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rooted = sketches.join(roots, F.col("node") == F.col("member"), "left").select(
         "node", "id", F.coalesce("root", "node").alias("root"))
     least = rooted.groupBy("root").agg(F.min("id").alias("class_id"))
-    classes = rooted.join(least, "root").select(F.col("node").alias("member"), "root", "class_id").checkpoint()
-    rows = pack(docs, id=named(id_col), node=node).join(classes, F.col("node") == F.col("member"), "left")
+    return rooted.join(least, "root").select(F.col("node").alias("member"), "root", "class_id").checkpoint()
+
+
+def rows_with_classes(docs: DataFrame, id_col: str, text_col: str, columns: list[str] | None = None) -> DataFrame:
+    """The packed rows with ``id``, ``node``, ``root`` (one for each class, null for a null text) and ``class_id``.
+
+    Only ``columns`` are packed if given; without the text, rows are much cheaper to join.
+    """
+    carried = docs.select(named(id_col).alias("id"), text_node(named(text_col)).alias("node"), F.struct(
+        *[named(c).alias(c) for c in (docs.columns if columns is None else columns)]).alias("row"))
+    rows = carried.join(text_classes(docs, id_col, text_col), F.col("node") == F.col("member"), "left")
     return rows.withColumn("class_id", F.when(F.col("member").isNull(), F.col("id")).otherwise(F.col("class_id")))
 
 
@@ -230,5 +286,5 @@ def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's near-duplicate class."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return near_duplicate_classes(docs).select("doc_id", "class_id")
+    docs = read_table(spark, data_dir, "documents")
+    return rows_with_classes(docs, "doc_id", "text", ["doc_id"]).select("row.doc_id", "class_id")

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,6 +138,24 @@ def test_signatures_estimate_probability_jaccard():
     assert abs(agree.mean() - exact) < 0.03
 
 
+def test_texts_signed_together_get_the_signatures_they_get_alone():
+    rng = np.random.default_rng(8)
+    texts = [rng.integers(-2**62, 2**62, n) for n in (1, 4, 5, 80, 3000)]
+    texts.append(np.tile(texts[3], 5))
+    for text, keys in zip(texts, near_duplicates.keys_of(texts)):
+        assert np.array_equal(keys, near_duplicates.keys_of([text])[0])
+
+
+def test_sets_differ_by_no_less_than_their_parity_bits():
+    rng = np.random.default_rng(9)
+    sets = [np.unique(rng.integers(-2**31, 2**31, n).astype(np.int32)) for n in (0, 1, 30, 900)]
+    sets += [np.union1d(s[::2], sets[2]) for s in sets]
+    bits = [np.unpackbits(b.view(np.uint8)) for b in next(near_duplicates.parities.func(iter([pd.Series(sets)])))]
+    for a, x in zip(sets, bits):
+        for b, y in zip(sets, bits):
+            assert (x != y).sum() <= len(np.setxor1d(a, b))
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     out = {r.node: r.root for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
