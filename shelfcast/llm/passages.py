@@ -1,8 +1,9 @@
 """Passages of a document that an earlier document already holds, found even if words were changed.
 
-Seeds are hashes of five words, the smallest of every four neighbouring ones, so any 8 words two texts
-share give them a common seed. Each seed points to the document that holds it first. So does each run of
-two to sixteen seeds that are found in several documents, unless one document is the first to hold every
+Seeds are hashes of four words: those in the lowest quarter of all values, and where a text has none for
+sixteen places on end, as in a short loop, the smallest of these. So any 19 words two texts share give them
+a common seed. Each seed points to the document that holds it first. So does each run of
+two, five or ten seeds that are found in several documents, unless one document is the first to hold every
 seed of it: a passage whose parts stand in different earlier documents still finds one that holds them
 together. A document's seeds that point to one source are chained in order of both texts; a Fenwick tree
 finds the best predecessor of each in logarithmic time, with a cost for the words skipped. Chains are then
@@ -28,9 +29,10 @@ from shelfcast.llm.rows import named, pack, unpack, version, without, words
 from shelfcast.session import ensure_checkpoint_dir
 from shelfcast.sources.tables import read_table
 
-SEED_WORDS = 5
-SEED_WINDOW = 4
-RUNS = (2, 4, 8, 16)
+SEED_WORDS = 4
+SEED_SHARE = 4
+SEED_WINDOW = 16
+RUNS = (2, 5, 10)
 LEAST_WORDS = 50
 LEAST_IDENTITY = 0.7
 GAP_COST = 0.1
@@ -39,11 +41,17 @@ REACH = 50
 
 @F.pandas_udf(T.StructType([T.StructField("seed", T.ArrayType(T.LongType())), T.StructField("at", T.ArrayType(T.IntegerType()))]))
 def pick_seeds(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    """The smallest hash of every window of neighbouring seeds, with its place in the text."""
+    """The seeds of each text, with their places."""
     def pick(word_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes = shingles(word_hashes, SEED_WORDS)
-        windows = np.lib.stride_tricks.sliding_window_view(hashes, SEED_WINDOW)
-        at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+        at = np.flatnonzero(hashes < np.uint64(2 ** 64 // SEED_SHARE))
+        ends = np.concatenate([[-1], at, [len(hashes)]])
+        more = [at]
+        for gap in np.flatnonzero(np.diff(ends) > SEED_WINDOW):
+            start = ends[gap] + 1
+            windows = np.lib.stride_tricks.sliding_window_view(hashes[start:ends[gap + 1]], SEED_WINDOW)
+            more.append(np.unique(windows.argmin(axis=1) + np.arange(len(windows))) + start)
+        at = np.sort(np.concatenate(more))
         return hashes[at].view(np.int64), at.astype(np.int32)
     for batch in batches:
         yield pd.DataFrame([pick(w) for w in batch], columns=["seed", "at"])
@@ -66,7 +74,7 @@ def runs_of(at: np.ndarray, seed: np.ndarray, holder: np.ndarray, there: np.ndar
             return np.lib.stride_tricks.sliding_window_view(x, width)
         kept = np.flatnonzero(over(near, length - 1).all(axis=1) & ~over(together, length - 1).all(axis=1))
         kept = kept[(np.diff(np.sort(over(seed, length)[kept], axis=1), axis=1) != 0).all(axis=1)]
-        steps = np.diff(over(at, length)[kept][:, ::max(length // 8, 1)], axis=1)
+        steps = np.diff(over(at, length)[kept][:, ::-(-length // 8)], axis=1)
         steps = (steps << np.arange(0, 8 * steps.shape[1], 8)).sum(axis=1)
         found.append((shingles(seed, length)[kept].view(np.int64), at[kept], steps))
     return tuple(np.concatenate(x) for x in zip(*found))
@@ -219,14 +227,15 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def with_source(seeds: DataFrame) -> DataFrame:
         """The seeds that several documents hold, with the first place that holds them."""
-        place = F.struct("id", "place", "steps")
-        first = (seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                 .where(~(F.col("first.id").eqNullSafe(F.col("last.id")) & (version_of("first.place") == version_of("last.place"))))
-                 .select("seed", F.col("first.id").alias("source_id"), F.col("first.place").alias("source_place"),
-                         F.col("first.steps").alias("source_steps")).checkpoint())
+        rest = [c for c in seeds.columns if c not in ("id", "seed")]
+        first = (seeds.groupBy("seed").agg(
+            F.min(F.struct("id", *rest)).alias("first"), F.max("id").alias("last_id"),
+            F.min(version_of("place")).alias("low"), F.max(version_of("place")).alias("high"))
+            .where(~F.col("first.id").eqNullSafe(F.col("last_id")) | (F.col("low") != F.col("high")))
+            .select("seed", *[F.col(f"first.{c}").alias(f"source_{c}") for c in ("id", *rest)]).checkpoint())
         return seeds.join(first, "seed")
 
-    single = with_source(seeds.withColumn("steps", F.lit(0).cast("bigint"))).checkpoint()
+    single = with_source(seeds).checkpoint()
     in_order = F.sort_array(F.collect_list(F.struct(
         at("place").alias("at"), "seed", F.xxhash64("source_id", version_of("source_place")).alias("holder"),
         at("source_place").alias("there"))))
@@ -236,7 +245,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .select("id", (F.shiftleft(F.col("version").cast("bigint"), 32) + F.col("s.at")).alias("place"), "s.seed", "s.steps").checkpoint())
     elsewhere = ~(F.col("id").eqNullSafe(F.col("source_id")) & (version_of("place") == version_of("source_place")))
     pair = ["id", "version", "source_id", "source_version"]
-    matched = (single.unionByName(with_source(runs)).where(elsewhere)
+    none = F.lit(0).cast("bigint")
+    matched = (single.withColumns({"steps": none, "source_steps": none}).unionByName(with_source(runs)).where(elsewhere)
                .groupBy("id", version_of("place").alias("version"), "source_id", version_of("source_place").alias("source_version"))
                .agg(F.collect_list(F.struct((F.shiftleft(at("place"), 32) + at("source_place")).alias("match"), "steps", "source_steps")).alias("m"))
                .where((F.size("m") > 1) | (F.get("m.steps", F.lit(0)) > 0)))
