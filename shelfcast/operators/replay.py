@@ -7,12 +7,15 @@ Requests and states meet on the calendar day, so neither side is gathered by sto
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import NO_CODE
 from shelfcast.operators.sizing import measured
 
+# Later than any line.
+FOREVER = "9999-12-31 23:59:59"
+
 
 def ledger_states(lines: DataFrame, weeks: int = 4) -> DataFrame:
     """Per store and moment ``known_at`` at which lines became known, until the next one (``until``, null for the last):
@@ -29,12 +32,7 @@ def ledger_states(lines: DataFrame, weeks: int = 4) -> DataFrame:
         .select("store_code", "known_at", F.lead("known_at").over(so_far).alias("until"),
                 F.sum("n").over(so_far).alias("known_lines"), F.max("last_ts").over(so_far).alias("anchor_ts")))
 
-    days = F.sequence(F.to_date(F.col("anchor_ts") - span), F.to_date("anchor_ts"))
-    recent = history.where(F.col("product") != NO_CODE).select(
-        "store_code", "product", "last_ts", F.col("known_at").alias("line_known_at"), F.to_date("last_ts").alias("day"))
-    active = (states.select("store_code", "known_at", "anchor_ts", F.explode(days).alias("day")).join(recent, ["store_code", "day"])
-              .where((F.col("line_known_at") <= F.col("known_at")) & (F.col("last_ts") >= F.col("anchor_ts") - span))
-              .groupBy("store_code", "known_at").agg(F.count_distinct("product").alias("active_products")))
+    active = active_counts(history.where(F.col("product") != NO_CODE), states, span)
 
     # All known lines are dated up to the anchor, so the missing ones are the other lines dated up to it.
     sold = measured(lines.groupBy("store_code", "sale_ts").agg(F.count(F.lit(1)).alias("n")).withColumn("day", F.to_date("sale_ts")))
@@ -52,6 +50,40 @@ def ledger_states(lines: DataFrame, weeks: int = 4) -> DataFrame:
                     (F.col("dated_lines") - F.col("known_lines")).alias("missing_lines")))
 
 
+def active_counts(history: DataFrame, states: DataFrame, span: Column) -> DataFrame:
+    """Per store and state, ``active_products``: the products with a known line at most ``span`` before the anchor.
+
+    A line makes its product active from the moment it is known until the anchor has moved on by more than
+    ``span``. A product's stretches are joined, and a running total of their starts and ends counts the active
+    products, so the work grows with the lines and not with lines times states.
+    """
+    by_anchor = Window.partitionBy("store_code").orderBy("anchor_ts")
+    moves = (states.groupBy("store_code", "anchor_ts").agg(F.min("known_at").alias("ends_at"))
+             .withColumn("from_ts", F.lag("anchor_ts").over(by_anchor)).where("from_ts IS NOT NULL"))
+    moves = measured(moves.select(
+        F.col("store_code").alias("moved_store"), "ends_at", "from_ts", F.col("anchor_ts").alias("to_ts"),
+        F.explode(F.sequence(F.to_date("from_ts"), F.to_date("anchor_ts"))).alias("moved_day")))
+
+    recent = (history.join(states.select("store_code", "known_at", "anchor_ts"), ["store_code", "known_at"])
+              .withColumn("last_day_ts", F.col("last_ts") + span).where("last_day_ts >= anchor_ts")
+              .select("store_code", "product", "known_at", "last_day_ts", F.to_date("last_day_ts").alias("day")))
+    # The anchor's first move past the line's last moment; without one the product stays active.
+    past = ((F.col("store_code") == F.col("moved_store")) & (F.col("day") == F.col("moved_day"))
+            & (F.col("from_ts") <= F.col("last_day_ts")) & (F.col("last_day_ts") < F.col("to_ts")))
+    stretches = recent.join(moves, past, "left").select(
+        "store_code", "product", "known_at", F.coalesce("ends_at", F.lit(FOREVER).cast("timestamp_ntz")).alias("ends_at"))
+    earlier = Window.partitionBy("store_code", "product").orderBy("known_at").rowsBetween(Window.unboundedPreceding, -1)
+    added = (stretches.withColumn("starts_at", F.greatest("known_at", F.max("ends_at").over(earlier)))
+             .where("starts_at < ends_at"))
+    changes = added.select("store_code", F.explode(F.array(
+        F.struct(F.col("starts_at").alias("known_at"), F.lit(1).alias("change")),
+        F.struct(F.col("ends_at").alias("known_at"), F.lit(-1).alias("change")))).alias("c")).select("store_code", "c.*")
+    changed = changes.groupBy("store_code", "known_at").agg(F.sum("change").alias("change"))
+    so_far = Window.partitionBy("store_code").orderBy("known_at")
+    return states.select("store_code", "known_at").join(changed, ["store_code", "known_at"], "left").select(
+        "store_code", "known_at", F.coalesce(F.sum("change").over(so_far), F.lit(0)).alias("active_products"))
+
+
 def replay_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """Each request (``request_id``, ``store_code``, ``submitted_at``) with its store's ledger as it then was.
 

@@ -1,12 +1,14 @@
 """Baskets, restated months and replayed requests on small made-up ledgers."""
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators.baskets import bought_together
 from shelfcast.operators.corrections import restated_sales
-from shelfcast.operators.replay import replay_requests
+from shelfcast.operators.replay import active_counts, replay_requests
 from shelfcast.operators.serving import NoDefaultStore, resolved_requests
 from tests.helpers import raw_frame, raw_row
 
@@ -43,6 +45,20 @@ def test_replayed_requests_see_only_what_was_exported(spark):
                    4: (4, day(60), 1, 0), 9: (0, None, 0, 0)}
 
 
+def test_active_products_of_every_state_equal_a_plain_count(spark):
+    rng, span = random.Random(3), dt.timedelta(days=28)
+    known = [(s, rng.choice(["A", "B", "C", "N/A"]), day(d), day(d + rng.choice([0, 3, 3, 40, 90])))
+             for s in "st" for d in rng.choices(range(0, 400, 3), k=60)]
+    lines = spark.createDataFrame(known, "store_code string, product string, sale_ts timestamp_ntz, exported_at timestamp_ntz")
+    history = lines.groupBy("store_code", "product", F.col("exported_at").alias("known_at")).agg(F.max("sale_ts").alias("last_ts"))
+    moments = {(s, at) for s, _, _, at in known}
+    anchors = {(s, at): max(sold for s2, _, sold, by in known if s2 == s and by <= at) for s, at in moments}
+    states = spark.createDataFrame([(*k, v) for k, v in anchors.items()], "store_code string, known_at timestamp_ntz, anchor_ts timestamp_ntz")
+    got = {(r.store_code, r.known_at): r.active_products for r in active_counts(history, states, F.expr("INTERVAL 28 DAYS")).collect()}
+    assert got == {(s, at): len({p for s2, p, sold, by in known if s2 == s and by <= at and sold >= anchors[s, at] - span})
+                   for s, at in moments}
+
+
 def test_requests_for_unknown_stores_need_a_default(spark):
     stores = spark.createDataFrame([("s", False)], "store_code string, is_default boolean")
     known, unknown = (spark.createDataFrame([(1, o)], "request_id int, option string") for o in ("s", "x"))
