@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import forecast as FC
 from shelfcast.operators import features as X
 from shelfcast.operators import ranking as R
+from shelfcast.operators import serving as S
 from tests.helpers import clean_frame
 from tests.test_ranking_features import HISTORY
 
@@ -72,3 +73,12 @@ def test_empty_inputs_give_empty_typed_output(spark):
     cal = FC.monday_calendar(spark, "2024-10-28", "2024-11-04")
     assert FC.forecast_from_scored(none, history, cal, lambda g: g.withColumn("raw_qty", F.lit(1.0))).count() == 0
 
+
+
+def test_served_forecast_rows_come_once_for_all_their_requests(spark):
+    wanted = spark.sql("SELECT id AS request_id, 's' AS store_code, DATE'2024-11-04' AS forecast_date, 45 AS week, 11 AS month FROM range(50)")
+    forecast = spark.sql("SELECT 's' AS store_code, DATE'2024-11-04' AS forecast_date, concat('P', id) AS product, "
+                         "'name' AS product_name, id AS predicted_qty FROM range(40)")
+    products = [r.product for r in S.serve_requests(wanted, forecast).collect()]
+    assert len(products) == 2000 and len(set(products)) == 40
+    assert sum(a != b for a, b in zip(products, products[1:])) == 39
