@@ -21,7 +21,7 @@ from shelfcast.plans.features import inputs_from_ledger
 from shelfcast.plans.forecast import FittedForecast, calendar_for
 from shelfcast.schema import RAW_LEDGER_NAMES
 from shelfcast.sources.files import write_ordered_csv
-from shelfcast.sources.ledger import EXPORT_HEADERS, read_export_headers, read_ledger_csv
+from shelfcast.sources.ledger import EXPORT_HEADERS, has_broken_lines, read_export_headers, read_ledger_csv
 
 SALES_COLUMNS = ["store_code", "sale_ts", "item", "memo", "qty", "sales_price", "amount", "product"]
 CODE_HEADER = "PNo"
@@ -30,9 +30,10 @@ CODE_HEADER = "PNo"
 def cleaned_export(spark: SparkSession, path: str, store: str) -> DataFrame:
     """The cleaned lines of one store's export: ``line_id`` (in file order), the sales columns and the file's other ones.
 
-    Without ids equal lines are separate sales, so all stay. Quoted line breaks are allowed, hence one task a file.
+    Without ids equal lines are separate sales, so all stay. Quoted line breaks are allowed; only a file
+    that has some, or is so malformed that it may, is read by one task.
     """
-    clean = clean_rows(read_ledger_csv(spark, path, multi_line=True, store=store))
+    clean = clean_rows(read_ledger_csv(spark, path, multi_line=has_broken_lines(spark, path), store=store))
     return clean.select("line_id", *SALES_COLUMNS, *[c for c in clean.columns if c not in {*RAW_LEDGER_NAMES, *SALES_COLUMNS}])
 
 

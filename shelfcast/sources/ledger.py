@@ -16,6 +16,9 @@ TEXT_COLUMNS = ["date_text", "customer", "item", "memo"]
 EXPORT_HEADERS = {"Date": "date_text", "Item": "item", "Memo": "memo", "Qty": "qty", "Sales Price": "sales_price",
                   "Amount": "amount"}
 NUMBER_COLUMNS = ["qty", "sales_price", "amount"]
+# Fields between commas, each either quoted, with quotes doubled inside, or not starting with a quote.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r][^,\r]*+|)'
+WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
 
 
 def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +62,11 @@ def read_export_headers(spark: SparkSession, path: str) -> list[str]:
     return _export_rows(spark, path, multi_line=True).columns
 
 
+def has_broken_lines(spark: SparkSession, path: str) -> bool:
+    """Whether any line of a CSV file, or of a folder's, may not be a whole record, such as one with a quoted line break."""
+    return not spark.read.option("lineSep", "\n").text(path).where(~F.col("value").rlike(WHOLE_RECORD)).isEmpty()
+
+
 def read_ledger_csv(spark: SparkSession, path: str, multi_line: bool = False, store: str | None = None) -> DataFrame:
     """A headed CSV ledger export in the raw ledger's columns, followed by any others it has, as text.
 

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.operators import demand as D
 from shelfcast.plans import demand, exports
@@ -120,3 +121,23 @@ def test_a_store_without_lines_loses_its_old_ones(spark, scratch):
     folder, = (n for n in os.listdir(scratch) if n.startswith("store=s%"))
     texts = [open(f"{scratch}/{folder}/{n}").read() for n in os.listdir(f"{scratch}/{folder}") if n.endswith(".csv")]
     assert texts == ["line_id,store_code,sale_ts,product,memo,qty\n"]
+
+
+def test_only_exports_with_line_breaks_are_read_by_one_task(spark, scratch):
+    header = "Date,Item,Memo,Qty,Sales Price,Amount\n"
+    plain = [f'2024-01-02,Rice:ABC{i},"rice, ""long"" {i}",1,2,2\r\n' for i in range(400)]
+    files = {"plain": plain, "broken": [*plain, '2024-01-02,Rice:ABC1,"rice\nlong",1,2,2\r\n']}
+    for name, rows in files.items():
+        with open(f"{scratch}/{name}.csv", "w", newline="") as f:
+            f.write(header.replace("\n", "\r\n") + "".join(rows))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        plain, broken = (exports.cleaned_export(spark, f"{scratch}/{name}.csv", "s") for name in files)
+        assert plain.rdd.getNumPartitions() > 1 and broken.rdd.getNumPartitions() == 1
+        assert sorted(r.memo for r in plain.collect()) == sorted(f'rice, "long" {i}' for i in range(400))
+        assert broken.count() == 401 and broken.where(F.col("memo") == "rice\nlong").count() == 1
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
