@@ -5,10 +5,10 @@ history then feeds the features. Rolling statistics count lines, not weeks: the
 a line and the three lines before it of the same product, ordered by (sale_ts, line_id).
 
 Rolling frames and the next-line label are computed without a per-product window: lines
-are numbered within their product (see :mod:`shelfcast.operators.ordering`), and each line
-sends its quantity to the three lines after it and its date to the line before it, so one
-shuffle keyed on (store, product, position) gathers every frame. A best seller on a tenth of
-all lines is thereby spread over all tasks instead of one.
+are numbered within their product (see :mod:`shelfcast.operators.ordering`) and cut by number
+into blocks, each with copies of the few lines around it that its own lines read. A best seller
+on a tenth of all lines is thereby spread over all tasks instead of one, and tasks sort their
+lines, which can spill, instead of holding a group for each.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ from shelfcast.operators.ordering import number_within
 from shelfcast.operators.sizing import measured
 
 STORE = ("store_code",)
+# Consecutive lines of one product that are read together.
+BLOCK_LINES = 1000
+# Lines that one task orders at most, about, however long the history.
+LINES_PER_TASK = 500_000
 MODEL_FEATURES = ["product_idx", "week", "month", "days_since_last_sale", "qty_avg_4"]
 
 
@@ -132,21 +136,17 @@ def rolling_frames(history: DataFrame, anchors: DataFrame, key: str = "product",
     ``horizon_days``. Sums are taken in line order, oldest first.
     """
     keys = ["store_code", key]
+    tasks = max(int(history.sparkSession.conf.get("spark.sql.shuffle.partitions")), history.count() // LINES_PER_TASK)
     numbered = number_within(history.select(*keys, "line_id", "sale_ts", "qty"),
-                             keys, ["sale_ts", "line_id"], name="_seq")
-    base = numbered.select(*keys, F.col("_seq").alias("_t"), F.lit(0).alias("_j"),
-                           "line_id", "sale_ts", "qty")
-    sends = numbered.select(*keys, "_seq", "qty", "sale_ts",
-                            F.explode(F.array(*[F.lit(j) for j in [-1, *range(1, size)]])).alias("_j"))
-    shifted = sends.select(*keys, (F.col("_seq") + F.col("_j")).alias("_t"), "_j",
-                           F.lit(None).cast("bigint").alias("line_id"), "sale_ts", "qty")
-    frames = base.unionByName(shifted).groupBy(*keys, "_t").agg(
-        F.max((F.col("_j") == 0).cast("int")).alias("_here"),
-        F.max(F.when(F.col("_j") == 0, F.col("line_id"))).alias("line_id"),
-        F.max(F.when(F.col("_j") == 0, F.col("sale_ts"))).alias("sale_ts"),
-        F.max(F.when(F.col("_j") == -1, F.col("sale_ts"))).alias("_next_ts"),
-        *[F.max(F.when(F.col("_j") == j, F.col("qty"))).alias(f"_q{j}") for j in range(size)])
-    frames = frames.where(F.col("_here") == 1)
+                             keys, ["sale_ts", "line_id"], name="_seq", num_partitions=tasks)
+    # A line is read by the line before it and the ``size``-1 after it, so it goes to every block that holds one of them.
+    first, last = F.greatest(F.col("_seq") - 2, F.lit(0)), F.col("_seq") + F.lit(size - 2)
+    blocks = F.sequence(F.floor(first / BLOCK_LINES), F.floor(last / BLOCK_LINES))
+    placed = numbered.withColumn("_block", F.explode(blocks)).repartition(tasks, *keys, "_block")
+    order = Window.partitionBy(*keys, "_block").orderBy("_seq")
+    frames = placed.select("*", F.lead("sale_ts").over(order).alias("_next_ts"), F.col("qty").alias("_q0"),
+                           *[F.lag("qty", j).over(order).alias(f"_q{j}") for j in range(1, size)])
+    frames = frames.where(F.col("_block") == F.floor((F.col("_seq") - 1) / BLOCK_LINES))
     window = [F.col(f"_q{j}") for j in reversed(range(size))]
     total = _ordered_sum(window)
     count = sum((c.isNotNull().cast("int") for c in window), F.lit(0))

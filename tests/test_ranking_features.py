@@ -94,3 +94,15 @@ def test_memo_variants_and_monthly_counts(spark):
     monthly = {(r.month_start.month, r.products, r.lines)
                for r in R.approx_monthly_products(clean).collect()}
     assert monthly == {(4, 2.0, 2), (9, 3.0, 5), (10, 2.0, 5)}
+
+
+def test_long_histories_are_framed_across_blocks_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(X, "BLOCK_LINES", 7)
+    monkeypatch.setattr(X, "LINES_PER_TASK", 10)
+    start = dt.datetime(2024, 1, 1)
+    history = clean_frame(spark, [(i, start + dt.timedelta(days=i), "AAA1", "a", i % 5 + 0.25) for i in range(100)])
+    frames = X.rolling_frames(history, R.store_anchors(history))
+    assert frames.rdd.getNumPartitions() == 10
+    qty = [i % 5 + 0.25 for i in range(100)]
+    got = {r.line_id: (r.qty_sum_4, r.label) for r in frames.collect()}
+    assert got == {i: (sum(qty[max(i - 3, 0):i + 1][1:], qty[max(i - 3, 0)]), int(i < 99)) for i in range(100)}
