@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import known_code, product_code
 from shelfcast.functions.dates import parse_sale_ts
+from shelfcast.operators.sizing import tasks_for
 from shelfcast.schema import CLEAN_LEDGER_NAMES, RAW_LEDGER_NAMES, require_names, CLEANING_REQUIRED
 
 CREDIT_WORD = "credit"
@@ -102,16 +103,19 @@ def clean_rows(raw: DataFrame) -> DataFrame:
 ANALYSIS_COLUMNS = ["line_id", "store_code", "sale_ts", "product", "memo", "qty"]
 
 
-def clean_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def clean_lines(raw: DataFrame, columns: list[str] | None = None, size: int = 0) -> DataFrame:
     """The cleaned ledger: one row per surviving ``line_id`` (unordered).
 
     With ``columns`` (which must include line_id) only those are kept, before repeats are
     removed: copies are identical, so the result is the same, while the scan reads and the
-    shuffle carries only what the caller needs.
+    shuffle carries only what the caller needs. ``size``, the number of raw rows if it is known,
+    lets a large ledger be spread over more tasks.
     """
     rows = clean_rows(raw)
     if columns is not None:
         rows = rows.select(*columns)
+    if (tasks := tasks_for(raw.sparkSession, size)) > tasks_for(raw.sparkSession, 0):
+        rows = rows.repartition(tasks, "line_id")
     return distinct_lines(rows)
 
 

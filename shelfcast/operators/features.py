@@ -19,13 +19,11 @@ from pyspark.sql import functions as F
 from shelfcast.functions.codes import NO_CODE
 from shelfcast.functions.dates import iso_week, month_of, whole_days_between
 from shelfcast.operators.ordering import number_within
-from shelfcast.operators.sizing import measured
+from shelfcast.operators.sizing import measured, tasks_for
 
 STORE = ("store_code",)
 # Consecutive lines of one product that are read together.
 BLOCK_LINES = 1000
-# Lines that one task orders at most, about, however long the history.
-LINES_PER_TASK = 500_000
 MODEL_FEATURES = ["product_idx", "week", "month", "days_since_last_sale", "qty_avg_4"]
 
 
@@ -136,7 +134,7 @@ def rolling_frames(history: DataFrame, anchors: DataFrame, key: str = "product",
     ``horizon_days``. Sums are taken in line order, oldest first.
     """
     keys = ["store_code", key]
-    tasks = max(int(history.sparkSession.conf.get("spark.sql.shuffle.partitions")), history.count() // LINES_PER_TASK)
+    tasks = tasks_for(history.sparkSession, history.count())
     numbered = number_within(history.select(*keys, "line_id", "sale_ts", "qty"),
                              keys, ["sale_ts", "line_id"], name="_seq", num_partitions=tasks)
     # A line is read by the line before it and the ``size``-1 after it, so it goes to every block that holds one of them.

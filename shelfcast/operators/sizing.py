@@ -1,9 +1,17 @@
-"""Lookup tables whose real size is known before they are joined."""
+"""Lookup tables whose real size is known before they are joined, and numbers of tasks that grow with the lines."""
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# Lines that one task gathers at most, about, however long the history.
+LINES_PER_TASK = 500_000
+
+
+def tasks_for(spark: SparkSession, lines: int) -> int:
+    """Partitions to shuffle ``lines`` to: the session's number, or more if each would get too many lines."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), lines // LINES_PER_TASK)
 
 
 def measured(df: DataFrame) -> DataFrame:

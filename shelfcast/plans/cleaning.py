@@ -56,7 +56,8 @@ def extract_product_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """The cleaned ledger of a data folder, unordered, optionally narrowed to ``columns``."""
-    return C.clean_lines(L.check_cleanable(L.load_ledger(spark, data_dir)), columns)
+    ledger = L.check_cleanable(L.load_ledger(spark, data_dir))
+    return C.clean_lines(ledger, columns, size=ledger.count())
 
 
 def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:

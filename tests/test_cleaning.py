@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 
 from shelfcast.operators import cleaning as C
+from shelfcast.operators import sizing
 from shelfcast.schema import SchemaError
 from tests.helpers import raw_frame, raw_row
 
@@ -60,3 +61,11 @@ def test_missing_column_is_reported(spark):
     raw = raw_frame(spark, fixture_rows()).drop("memo")
     with pytest.raises(SchemaError, match="memo"):
         C.clean_lines(raw)
+
+
+def test_large_ledgers_are_cleaned_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "LINES_PER_TASK", 10)
+    raw = raw_frame(spark, [raw_row(i % 90, "2024-01-05", "Rice:ABC1", "rice") for i in range(100)])
+    clean = C.clean_lines(raw, ["line_id", "memo"], size=100)
+    assert clean.rdd.getNumPartitions() == 10
+    assert sorted(r.line_id for r in clean.collect()) == list(range(90))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import features as X
 from shelfcast.operators import ranking as R
+from shelfcast.operators import sizing
 from shelfcast.operators.ordering import number_within
 from tests.helpers import clean_frame
 
@@ -98,7 +99,7 @@ def test_memo_variants_and_monthly_counts(spark):
 
 def test_long_histories_are_framed_across_blocks_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(X, "BLOCK_LINES", 7)
-    monkeypatch.setattr(X, "LINES_PER_TASK", 10)
+    monkeypatch.setattr(sizing, "LINES_PER_TASK", 10)
     start = dt.datetime(2024, 1, 1)
     history = clean_frame(spark, [(i, start + dt.timedelta(days=i), "AAA1", "a", i % 5 + 0.25) for i in range(100)])
     frames = X.rolling_frames(history, R.store_anchors(history))
