@@ -7,8 +7,8 @@ a line and the three lines before it of the same product, ordered by (sale_ts, l
 Rolling frames and the next-line label are computed without a per-product window: lines
 are numbered within their product (see :mod:`shelfcast.operators.ordering`) and cut by number
 into blocks, each with copies of the few lines around it that its own lines read. A best seller
-on a tenth of all lines is thereby spread over all tasks instead of one, and tasks sort their
-lines, which can spill, instead of holding a group for each.
+on a tenth of all lines is thereby spread over all tasks instead of one, and a task holds a
+group for each block, not for each line.
 """
 
 from __future__ import annotations
@@ -141,9 +141,13 @@ def rolling_frames(history: DataFrame, anchors: DataFrame, key: str = "product",
     first, last = F.greatest(F.col("_seq") - 2, F.lit(0)), F.col("_seq") + F.lit(size - 2)
     blocks = F.sequence(F.floor(first / BLOCK_LINES), F.floor(last / BLOCK_LINES))
     placed = numbered.withColumn("_block", F.explode(blocks)).repartition(tasks, *keys, "_block")
-    order = Window.partitionBy(*keys, "_block").orderBy("_seq")
-    frames = placed.select("*", F.lead("sale_ts").over(order).alias("_next_ts"), F.col("qty").alias("_q0"),
-                           *[F.lag("qty", j).over(order).alias(f"_q{j}") for j in range(1, size)])
+    lines = F.sort_array(F.collect_list(F.struct("_seq", "line_id", "sale_ts", "qty")))
+
+    def framed(line: Column, at: Column) -> Column:
+        return F.struct(*[line[c].alias(c) for c in ("_seq", "line_id", "sale_ts")], F.get("_lines", at + 1)["sale_ts"].alias("_next_ts"),
+                        *[F.get("_lines", at - j)["qty"].alias(f"_q{j}") for j in range(size)])
+
+    frames = placed.groupBy(*keys, "_block").agg(lines.alias("_lines")).select(*keys, "_block", F.inline(F.transform("_lines", framed)))
     frames = frames.where(F.col("_block") == F.floor((F.col("_seq") - 1) / BLOCK_LINES))
     window = [F.col(f"_q{j}") for j in reversed(range(size))]
     total = _ordered_sum(window)
