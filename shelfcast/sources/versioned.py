@@ -16,14 +16,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.operators.sizing import LINES_PER_TASK, tasks_for
+
 BUCKET = "_bucket"
+PIECE = "_piece"
+# Rows of a bucket that are merged and written together, about.
+PIECE_ROWS = LINES_PER_TASK // 4
 WHOLE = "whole"
 
 
 class VersionedTable:
     """A table under ``path``; ``buckets`` counts for a table's first upsert and holds from then on.
 
-    One task merges a bucket, so choose enough buckets for each to fit a task at the table's full size.
+    A large bucket is merged in pieces, by as many tasks as its rows need.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 32) -> None:
@@ -89,8 +94,11 @@ class VersionedTable:
             met = placed
             if old := [f"{self.path}/{parts[n]}" for n in touched if n in parts]:
                 met = met.unionByName(self.spark.read.parquet(*old).withColumn(BUCKET, bucket))
+            size = met.count()
+            pieces = 1 + size // (len(touched) * PIECE_ROWS)
+            dealt = met.withColumn(PIECE, F.pmod(F.hash(*key), F.lit(pieces))).repartition(tasks_for(self.spark, size), BUCKET, PIECE)
             folder = f"data/{uuid.uuid4().hex}"
-            merge(met.repartition(BUCKET), [BUCKET, *key]).write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
+            merge(dealt, [BUCKET, PIECE, *key]).drop(PIECE).write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
         finally:
             placed.unpersist()
         self._commit({**parts, "buckets": str(count), **{n: f"{folder}/{BUCKET}={n}" for n in touched}})

@@ -92,6 +92,16 @@ def test_a_small_batch_leaves_other_buckets_alone(spark, small_dir, scratch):
     assert _rows(counted_versions(table.read(1)).select(*latest_versions(ledger).columns)) == _rows(latest_versions(ledger))
 
 
+def test_several_tasks_merge_a_large_bucket(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.versioned.PIECE_ROWS", 50, raising=False)
+    ledger = load_ledger(spark, small_dir)
+    table = VersionedTable(spark, scratch, buckets=1)
+    for rows in (ledger.where("line_id % 3 = 0"), ledger):
+        table.upsert(version_rows(rows), TXN_KEY, merge_versions)
+        assert len(table.read().inputFiles()) > 1
+    assert _rows(counted_versions(table.read()).select(*latest_versions(ledger).columns)) == _rows(latest_versions(ledger))
+
+
 def test_a_write_that_dies_leaves_the_old_version(spark, scratch):
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
     table = VersionedTable(spark, scratch, buckets=2)
