@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.codes import known_code, product_code
 from shelfcast.functions.dates import parse_sale_ts
-from shelfcast.operators.sizing import tasks_for
+from shelfcast.operators.sizing import spread
 from shelfcast.schema import CLEAN_LEDGER_NAMES, RAW_LEDGER_NAMES, require_names, CLEANING_REQUIRED
 
 CREDIT_WORD = "credit"
@@ -114,9 +114,7 @@ def clean_lines(raw: DataFrame, columns: list[str] | None = None, size: int = 0)
     rows = clean_rows(raw)
     if columns is not None:
         rows = rows.select(*columns)
-    if (tasks := tasks_for(raw.sparkSession, size)) > tasks_for(raw.sparkSession, 0):
-        rows = rows.repartition(tasks, "line_id")
-    return distinct_lines(rows)
+    return distinct_lines(spread(rows, size, "line_id"))
 
 
 def classify_lines(raw: DataFrame) -> DataFrame:

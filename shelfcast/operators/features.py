@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.codes import NO_CODE
 from shelfcast.functions.dates import iso_week, month_of, whole_days_between
 from shelfcast.operators.ordering import number_within
-from shelfcast.operators.sizing import measured, tasks_for
+from shelfcast.operators.sizing import join_lookup, measured, tasks_for
 
 STORE = ("store_code",)
 # Consecutive lines of one product that are read together.
@@ -62,8 +62,9 @@ def recent_products(lines: DataFrame, key: str = "product", weeks: int = 4) -> D
 
 def active_history(clean: DataFrame, active: DataFrame, key: str = "product") -> DataFrame:
     """Every line of an active product of its store, over the product's whole history."""
-    keys = measured(active.select("store_code", key))
-    return keyed_lines(clean, key).join(keys, on=["store_code", key], how="left_semi")
+    keys = measured(active.select("store_code", key).distinct())
+    # An inner join, since Spark moves a semi join to before the lines are dealt out.
+    return join_lookup(keyed_lines(clean, key), keys, ["store_code", key], clean.count())
 
 
 def active_row_count(stores: DataFrame, history: DataFrame, key: str = "product") -> DataFrame:
@@ -127,27 +128,27 @@ def _ordered_sum(values: list[Column]) -> Column:
 
 
 def rolling_frames(history: DataFrame, anchors: DataFrame, key: str = "product",
-                   size: int = 4, horizon_days: int = 7) -> DataFrame:
+                   size: int = 4, horizon_days: int = 7, lines: int | None = None) -> DataFrame:
     """Per line: ``qty_sum_4``, ``qty_avg_4`` over the line and the ``size``-1 before it, and ``label``.
 
     ``label`` is 1 when the product's next line is dated no later than the anchor plus
-    ``horizon_days``. Sums are taken in line order, oldest first.
+    ``horizon_days``. Sums are taken in line order, oldest first. ``lines`` is the length of the history, if known.
     """
     keys = ["store_code", key]
-    tasks = tasks_for(history.sparkSession, history.count())
+    tasks = tasks_for(history.sparkSession, history.count() if lines is None else lines)
     numbered = number_within(history.select(*keys, "line_id", "sale_ts", "qty"),
                              keys, ["sale_ts", "line_id"], name="_seq", num_partitions=tasks)
     # A line is read by the line before it and the ``size``-1 after it, so it goes to every block that holds one of them.
     first, last = F.greatest(F.col("_seq") - 2, F.lit(0)), F.col("_seq") + F.lit(size - 2)
     blocks = F.sequence(F.floor(first / BLOCK_LINES), F.floor(last / BLOCK_LINES))
     placed = numbered.withColumn("_block", F.explode(blocks)).repartition(tasks, *keys, "_block")
-    lines = F.sort_array(F.collect_list(F.struct("_seq", "line_id", "sale_ts", "qty")))
+    block = F.sort_array(F.collect_list(F.struct("_seq", "line_id", "sale_ts", "qty")))
 
     def framed(line: Column, at: Column) -> Column:
         return F.struct(*[line[c].alias(c) for c in ("_seq", "line_id", "sale_ts")], F.get("_lines", at + 1)["sale_ts"].alias("_next_ts"),
                         *[F.get("_lines", at - j)["qty"].alias(f"_q{j}") for j in range(size)])
 
-    frames = placed.groupBy(*keys, "_block").agg(lines.alias("_lines")).select(*keys, "_block", F.inline(F.transform("_lines", framed)))
+    frames = placed.groupBy(*keys, "_block").agg(block.alias("_lines")).select(*keys, "_block", F.inline(F.transform("_lines", framed)))
     frames = frames.where(F.col("_block") == F.floor((F.col("_seq") - 1) / BLOCK_LINES))
     window = [F.col(f"_q{j}") for j in reversed(range(size))]
     total = _ordered_sum(window)
@@ -170,8 +171,9 @@ def product_profile(active: DataFrame, anchors: DataFrame, key: str = "product")
 def sales_features(history: DataFrame, active: DataFrame, anchors: DataFrame,
                    key: str = "product") -> DataFrame:
     """One feature row per active line; no column is null."""
-    frames = rolling_frames(history, anchors, key)
+    lines = history.count()
+    frames = rolling_frames(history, anchors, key, lines=lines)
     profile = measured(product_profile(active, anchors, key))
-    out = calendar_features(frames.join(profile, ["store_code", key]))
+    out = calendar_features(join_lookup(frames, profile, ["store_code", key], lines))
     return out.select("line_id", "store_code", key, "sale_ts", "product_idx", "week", "month",
                       "days_since_last_sale", "qty_avg_4", "qty_sum_4", "label", "qty")

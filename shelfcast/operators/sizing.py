@@ -14,6 +14,21 @@ def tasks_for(spark: SparkSession, lines: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), lines // LINES_PER_TASK)
 
 
+def spread(df: DataFrame, lines: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to as many tasks as ``lines`` need, if the session's number gives each too many."""
+    tasks = tasks_for(df.sparkSession, lines)
+    return df.repartition(tasks, *keys) if tasks > tasks_for(df.sparkSession, 0) else df
+
+
+def join_lookup(df: DataFrame, lookup: DataFrame, on: list[str], lines: int) -> DataFrame:
+    """``df``, of about ``lines`` rows, joined with a lookup table that may be too large to broadcast.
+
+    Both sides are dealt to as many tasks as the lines need. Otherwise Spark takes over the partitions of the
+    lookup table, however few, and each task sorts a share of all lines.
+    """
+    return spread(df, lines, *on).join(spread(lookup, lines, *on), on)
+
+
 def measured(df: DataFrame) -> DataFrame:
     """``df`` kept after one evaluation, so that joins with it are planned from its size in bytes.
 

@@ -107,3 +107,25 @@ def test_long_histories_are_framed_across_blocks_by_more_tasks(spark, monkeypatc
     qty = [i % 5 + 0.25 for i in range(100)]
     got = {r.line_id: (r.qty_sum_4, r.label) for r in frames.collect()}
     assert got == {i: (sum(qty[max(i - 3, 0):i + 1][1:], qty[max(i - 3, 0)]), int(i < 99)) for i in range(100)}
+
+
+def test_features_of_a_long_history_are_joined_in_more_tasks(spark, monkeypatch):
+    start = dt.datetime(2024, 1, 1)
+    clean = clean_frame(spark, [(i, start + dt.timedelta(days=i // 5), f"ABC{i % 5}", None, i % 7) for i in range(200)])
+
+    def tables():
+        anchors = R.store_anchors(clean)
+        active = X.active_products(clean, anchors)
+        history = X.active_history(clean, active)
+        return history, X.sales_features(history, active, anchors)
+
+    want = [sorted(map(tuple, table.drop("memo").collect())) for table in tables()]
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(sizing, "LINES_PER_TASK", 20)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        long = tables()
+        assert [table.rdd.getNumPartitions() for table in long] == [10, 10]
+        assert [sorted(map(tuple, table.drop("memo").collect())) for table in long] == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
