@@ -82,3 +82,14 @@ def test_served_forecast_rows_come_once_for_all_their_requests(spark):
     products = [r.product for r in S.serve_requests(wanted, forecast).collect()]
     assert len(products) == 2000 and len(set(products)) == 40
     assert sum(a != b for a, b in zip(products, products[1:])) == 39
+
+
+def test_many_requests_are_answered_some_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(S, "REQUESTS_TOGETHER", 8)
+    wanted = spark.sql("SELECT id AS request_id, 's' AS store_code, DATE'2024-11-04' AS forecast_date, 45 AS week, 11 AS month FROM range(20)")
+    forecast = spark.sql("SELECT 's' AS store_code, DATE'2024-11-04' AS forecast_date, concat('P', id) AS product, "
+                         "'name' AS product_name, id AS predicted_qty FROM range(5)")
+    rows = [(r.request_id, r.predicted_qty) for r in S.serve_requests(wanted, forecast).collect()]
+    assert sorted(rows) == [(r, p) for r in range(20) for p in range(5)]
+    places = [[i for i, (r, _) in enumerate(rows) if r == request] for request in range(20)]
+    assert max(p[-1] - p[0] for p in places) == 4 * 8
