@@ -42,8 +42,9 @@ def number_within(df: DataFrame, group_cols: list[str], order_cols: list[str],
     offsets = counts.select("_part", *group_cols, "_first",
                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     if n > int(spark.conf.get("spark.sql.shuffle.partitions")):
-        # Otherwise a join too large to broadcast sorts all rows in the session's number of tasks.
+        # Otherwise a join too large to broadcast gathers all rows in the session's number of tasks; the hint saves sorting them.
         ranged, offsets = (side.repartition(n, "_part", *group_cols) for side in (ranged, offsets))
+        offsets = offsets.hint("shuffle_hash")
     out = ranged.join(offsets, on=["_part", *group_cols], how="inner")
     seq = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias(name)
     return out.select(*df.columns, seq)

@@ -24,9 +24,17 @@ def join_lookup(df: DataFrame, lookup: DataFrame, on: list[str], lines: int) ->
     """``df``, of about ``lines`` rows, joined with a lookup table that may be too large to broadcast.
 
     Both sides are dealt to as many tasks as the lines need. Otherwise Spark takes over the partitions of the
-    lookup table, however few, and each task sorts a share of all lines.
+    lookup table, however few.
     """
-    return spread(df, lines, *on).join(spread(lookup, lines, *on), on)
+    return join_streamed(spread(df, lines, *on), spread(lookup, lines, *on), on, lines)
+
+
+def join_streamed(df: DataFrame, lookup: DataFrame, on: list[str], lines: int) -> DataFrame:
+    """``df`` joined with a lookup table; of a long ``df``, only the lookup table's rows are held in memory.
+
+    A merge join would sort all lines of a best seller in one task.
+    """
+    return df.join(lookup.hint("shuffle_hash") if lines > LINES_PER_TASK else lookup, on)
 
 
 def measured(df: DataFrame) -> DataFrame:

@@ -126,6 +126,7 @@ def test_features_of_a_long_history_are_joined_in_more_tasks(spark, monkeypatch)
     try:
         long = tables()
         assert [table.rdd.getNumPartitions() for table in long] == [10, 10]
+        assert all("ShuffledHashJoin [store_code" in table._jdf.queryExecution().executedPlan().toString() for table in long)
         assert [sorted(map(tuple, table.drop("memo").collect())) for table in long] == want
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
